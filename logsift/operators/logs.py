@@ -116,6 +116,15 @@ def user_history(lines: DataFrame, user_id: str) -> DataFrame:
     return history_records(kv).select(F.lit(user_id).alias("user_id"), "record")
 
 
+def all_histories_located(lines: DataFrame) -> DataFrame:
+    """Histories of every valid user with the place of each line.
+
+    Columns: log_file, line_no, user_id, record.
+    """
+    kv = valid_only(key_values(lines))
+    return history_records(kv).select("log_file", "line_no", F.col("key").alias("user_id"), "record")
+
+
 def all_histories(lines: DataFrame) -> DataFrame:
     """Histories of every valid user in one pass, as (user_id, record)."""
     kv = valid_only(key_values(lines))

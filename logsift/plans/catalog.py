@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
+from logsift.incremental import jobs as incremental
 from logsift.operators import approx, logs, requests, searches, summary, words
+from logsift.session import fresh_work_dir
 from logsift.sources import tables
 
 # The user whose history the single-user job extracts by default: the
@@ -344,3 +346,53 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 def approx_searches_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of lines per valid user."""
     return approx.approx_quantiles(searches_per_user(spark, data_dir), "n")
+
+
+# Incremental jobs -------------------------------------------------------------
+#
+# Each call runs the job from an empty state folder of its own under the
+# session's shared folder until every landed file is processed, a few files per
+# run, and returns the stored result.
+
+INCREMENTAL_FILES_PER_RUN = 4
+
+
+def _incremental(spark: SparkSession, data_dir: str, name: str, job) -> DataFrame:
+    return job(
+        spark,
+        tables.read_query_log(spark, data_dir),
+        tables.read_log_files(spark, data_dir),
+        fresh_work_dir(spark, name),
+        INCREMENTAL_FILES_PER_RUN,
+    )
+
+
+def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records table after landing every file once, invalid lines quarantined."""
+    return _incremental(spark, data_dir, "ingest_log_files", incremental.ingest_log_files)
+
+
+def search_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary totals kept current file batch by file batch."""
+    return _incremental(
+        spark, data_dir, "search_summary_incremental", incremental.search_summary_incremental
+    )
+
+
+def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log word count kept current by merging batch counts into a stored table."""
+    return _incremental(spark, data_dir, "word_count_incremental", incremental.word_count_incremental)
+
+
+def searches_per_user_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user line counts kept current by merging batch counts into a stored table."""
+    return _incremental(
+        spark, data_dir, "searches_per_user_incremental", incremental.searches_per_user_incremental
+    )
+
+
+def history_incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user history store appended file batch by file batch."""
+    return _incremental(
+        spark, data_dir, "history_incremental_export", incremental.history_incremental_export
+    )

@@ -9,6 +9,8 @@ UTF-8 bytes are replaced by U+FFFD, as a Java text decoder does.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,5 +39,9 @@ def read_patterns_file(spark: SparkSession, path: str) -> list[str]:
     text = spark.read.text(path, wholetext=True).collect()
     patterns: list[str] = []
     for row in text:
-        patterns.extend(row.value.splitlines())
+        # Lines end at LF, CR or CR LF only, as a Java line reader reads them.
+        pieces = re.split("\r\n|\r|\n", row.value)
+        if pieces and pieces[-1] == "":
+            pieces.pop()
+        patterns.extend(pieces)
     return patterns
