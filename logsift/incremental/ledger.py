@@ -47,9 +47,18 @@ def write_batch(
     )
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Read an output written with ``write_batch``, with ``batch_id`` as an integer.
+
+    Partition values are read as text (so user keys such as '007' keep their
+    zeros), hence the explicit cast.
+    """
+    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("int"))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return read_batches(spark, path)
     except AnalysisException:
         return None
 

@@ -368,4 +368,17 @@ ORACLE_SQL = {
     "word_doc_frequency": WORD_DOC_FREQUENCY_SQL,
     "total_words": TOTAL_WORDS_SQL,
     "effective_skip_patterns": EFFECTIVE_SKIP_PATTERNS_SQL,
+    # Incremental and streaming jobs end with the same result as the batch job.
+    "ingest_log_files": PARSE_LOG_RECORDS_SQL,
+    "search_summary_incremental": SEARCH_SUMMARY_SQL,
+    "word_count_incremental": WORD_COUNT_SQL,
+    "searches_per_user_incremental": SEARCHES_PER_USER_SQL,
+    "history_incremental_export": EXPORT_ALL_HISTORIES_SQL,
+    "stream_search_summary": SEARCH_SUMMARY_SQL,
+    "stream_word_count": WORD_COUNT_SQL,
+    "stream_user_history": SEARCH_HISTORY_SQL,
+    "stream_searches_per_user": SEARCHES_PER_USER_SQL,
+    "stream_quarantine_invalid_lines": QUARANTINE_INVALID_LINES_SQL,
+    "stream_non_com_search_count": NON_COM_SEARCH_COUNT_SQL,
+    "stream_corpus_word_count": CORPUS_WORD_COUNT_SQL,
 }
