@@ -22,15 +22,20 @@ DEFAULT_HISTORY_USER = "GUEST"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.log_lines(tables.read_query_log(spark, data_dir))
+    stored = tables.read_query_log(spark, data_dir).select("log_file", "line_no", "line")
+    return logs.log_lines(tables.spread_small_input(stored))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_records(_lines(spark, data_dir))
 
 
+def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.spread_small_input(tables.read_text_corpus(spark, data_dir))
+
+
 def _corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.corpus_lines(tables.read_text_corpus(spark, data_dir))
+    return tables.spread_small_input(words.corpus_lines(tables.read_text_corpus(spark, data_dir)))
 
 
 def _skip_patterns(spark: SparkSession, data_dir: str, list_name: str | None) -> list[str]:
@@ -276,7 +281,7 @@ def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies per source feed."""
-    return words.word_count_per_source(tables.read_text_corpus(spark, data_dir))
+    return words.word_count_per_source(_corpus(spark, data_dir))
 
 
 def merge_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,12 +291,12 @@ def merge_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies within each document."""
-    return words.doc_word_counts(tables.read_text_corpus(spark, data_dir))
+    return words.doc_word_counts(_corpus(spark, data_dir))
 
 
 def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token: documents holding it and total occurrences."""
-    return words.word_doc_frequency(tables.read_text_corpus(spark, data_dir))
+    return words.word_doc_frequency(_corpus(spark, data_dir))
 
 
 def effective_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
