@@ -168,6 +168,7 @@ def history_incremental_export(
 
     ledger.run_all(query_log, log_files, process, max_files)
     try:
-        return ledger.committed(path).select("user_id", "record")
+        schema = "record STRING, batch_id INT, user_id STRING"
+        return ledger.committed(path, schema).select("user_id", "record")
     except FileNotFoundError:
         return spark.createDataFrame([], "user_id STRING, record STRING")

@@ -47,18 +47,20 @@ def write_batch(
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read an output written with ``write_batch``, with ``batch_id`` as an integer.
 
-    Partition values are read as text (so user keys such as '007' keep their
-    zeros), hence the explicit cast.
+    With a ``schema`` (partition columns included) every column keeps the
+    stated type whatever the session's partition type inference does, so a
+    user key such as '007' stays text.  Without one, ``batch_id`` is cast.
     """
-    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("int"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).withColumn("batch_id", F.col("batch_id").cast("int"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return read_batches(spark, path)
+        return read_batches(spark, path, schema)
     except AnalysisException:
         return None
 
@@ -155,21 +157,21 @@ class FileLedger:
             batches += 1
         return batches
 
-    def committed(self, path: str) -> DataFrame:
+    def committed(self, path: str, schema: str | None = None) -> DataFrame:
         """Rows of an output written with ``write_batch`` that belong to committed batches."""
-        found = _read_or_none(self.spark, path)
+        found = _read_or_none(self.spark, path, schema)
         if found is None:
             raise FileNotFoundError(f"no output at {path}")
         return found.join(F.broadcast(self.committed_batches()), "batch_id", "left_semi")
 
-    def snapshot_before(self, path: str, batch_id: int) -> DataFrame | None:
+    def snapshot_before(self, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
         """The newest snapshot of a keyed state table written by an earlier batch.
 
         Batches that changed nothing write no snapshot, so this is the newest
         snapshot partition below ``batch_id``; every such partition belongs to
         a committed batch, because batch K is only planned after K - 1 commits.
         """
-        found = _read_or_none(self.spark, path)
+        found = _read_or_none(self.spark, path, schema)
         if found is None:
             return None
         earlier = found.where(F.col("batch_id") < batch_id)
@@ -178,9 +180,9 @@ class FileLedger:
             return None
         return found.where(F.col("batch_id") == row.k).drop("batch_id")
 
-    def latest_snapshot(self, path: str) -> DataFrame | None:
+    def latest_snapshot(self, path: str, schema: str | None = None) -> DataFrame | None:
         """The state a keyed table holds after the last committed batch."""
         last = self.last_committed()
         if last is None:
             return None
-        return self.snapshot_before(path, last + 1)
+        return self.snapshot_before(path, last + 1, schema)

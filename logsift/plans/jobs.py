@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from logsift.operators import logs, summary, words
 from logsift.sinks import text as sinks
@@ -45,35 +46,70 @@ class SummaryTotals:
     unique_users: int
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists; only lists it, reads nothing."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
+def _observed(spark: SparkSession, observation: Observation, written: str) -> dict:
+    """Metrics observed while writing ``written``.
+
+    When the input held no rows no task runs and nothing is observed; that is
+    only accepted after checking that the written output is indeed empty.
+    """
+    try:
+        return dict(observation.get)
+    except Exception:
+        if spark.read.text(written).limit(1).count() == 0:
+            return {}
+        raise
+
+
 def search_summary_job(
     spark: SparkSession, input_path: str, output_path: str, shards: int = 1
 ) -> SummaryTotals:
     """Per-user output, report and totals of a search log directory.
 
-    The log is scanned once: per-user searches and clicks are written to a
-    hidden staging table under the output, and both the per-user output
-    (every valid key with 0, in ``shards`` sorted shards under ``users``) and
-    the report (under ``report``) are derived from it.  The report is written
-    last, after the per-user output has succeeded.
+    The log is scanned once.  Per-user searches and clicks are aggregated and
+    written as the per-user output (every valid key with 0, in ``shards``
+    sorted shards under ``users``); the three totals are observed on that same
+    pass.  The report is written under ``report`` only after the per-user
+    output has succeeded.  An existing output folder is an error.
     """
     _require(input_path, "an input path")
     _require(output_path, "an output path")
     _require_shards(shards)
     out = output_path.rstrip("/")
-    staging = f"{out}/_per_user"
-    summary.user_activity(read_lines(spark, input_path)).write.mode("errorifexists").parquet(staging)
-    per_user = spark.read.parquet(staging)
+    if path_exists(spark, out):
+        raise FileExistsError(f"output folder {out} already exists")
+    per_user = summary.user_activity(read_lines(spark, input_path))
+    observation = Observation("summary_totals")
+    observed = per_user.observe(
+        observation,
+        F.sum("clicks").alias("total_clicks"),
+        F.sum("searches").alias("total_searches"),
+        F.count(F.lit(1)).alias("unique_users"),
+    )
     sinks.write_sharded(
-        per_user.select("user_id", F.lit(0).alias("n")), f"{out}/users", "user_id", "n", shards=shards
+        observed.select("user_id", F.lit(0).alias("n")), f"{out}/users", "user_id", "n", shards=shards
     )
-    totals_df = per_user.agg(
-        F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("total_clicks"),
-        F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("total_searches"),
-        F.count(F.lit(1)).alias("unique_users"),
+    seen = _observed(spark, observation, f"{out}/users")
+    totals = SummaryTotals(
+        int(seen.get("total_clicks") or 0),
+        int(seen.get("total_searches") or 0),
+        int(seen.get("unique_users") or 0),
+    )
+    row = spark.createDataFrame(
+        [(totals.total_clicks, totals.total_searches, totals.unique_users)],
+        "total_clicks BIGINT, total_searches BIGINT, unique_users BIGINT",
     )
-    row = totals_df.collect()[0]
-    totals = SummaryTotals(int(row.total_clicks), int(row.total_searches), int(row.unique_users))
-    sinks.write_report(summary.summary_report_text(totals_df), f"{out}/report")
+    sinks.write_report(summary.summary_report_text(row), f"{out}/report")
     return totals
 
 
@@ -129,5 +165,5 @@ def word_count_filtered_job(
     observation = Observation("input_words")
     observed: DataFrame = counts.observe(observation, F.sum("n").alias("input_words"))
     sinks.write_key_values(observed, output_path, "word", "n")
-    total = observation.get.get("input_words")
+    total = _observed(spark, observation, output_path).get("input_words")
     return int(total or 0)

@@ -104,6 +104,12 @@ def test_summary_job_writes_users_and_report(spark, scratch):
     assert report == "Total Clicks 1 \n \nTotal Searches  3 \n \nUnique Users   2 \n \n\n"
     with pytest.raises(ValueError):
         jobs.search_summary_job(spark, folder, f"{scratch}/s2", shards=0)
+    with pytest.raises(FileExistsError):
+        jobs.search_summary_job(spark, folder, f"{scratch}/s", shards=2)
+    empty = f"{scratch}/empty"
+    os.makedirs(empty)
+    zero = jobs.search_summary_job(spark, empty, f"{scratch}/s3")
+    assert (zero.total_clicks, zero.total_searches, zero.unique_users) == (0, 0, 0)
 
 
 def test_count_jobs(spark, scratch):
