@@ -60,15 +60,15 @@ def clean_log_line(line: Column, line_no: Column) -> Column:
     )
 
 
-def line_key(line: Column) -> Column:
-    """Text before the first tab, or the whole line when it has none."""
-    return F.substring_index(line, TAB, 1)
+def line_key(line: Column, sep: str = TAB) -> Column:
+    """Text before the first separator, or the whole line when it has none."""
+    return F.substring_index(line, sep, 1)
 
 
-def line_value(line: Column) -> Column:
-    """Text after the first tab, later tabs included; '' when there is no tab."""
-    tab_at = F.instr(line, TAB)
-    return F.when(tab_at == 0, F.lit("")).otherwise(line.substr(tab_at + 1, _rest()))
+def line_value(line: Column, sep: str = TAB) -> Column:
+    """Text after the first separator, later ones included; '' when there is none."""
+    at = F.instr(line, sep)
+    return F.when(at == 0, F.lit("")).otherwise(line.substr(at + len(sep), _rest()))
 
 
 def is_valid_key(key: Column) -> Column:
@@ -103,9 +103,17 @@ def is_click(n_fields: Column) -> Column:
     return n_fields == 4
 
 
+def record_without_field(fields: Column, index: int = 1) -> Column:
+    """The fields without the one at 0-based ``index``, joined by tabs."""
+    if index < 0:
+        raise ValueError("the field index must not be negative")
+    before = F.slice(fields, 1, index) if index > 0 else F.array().cast("array<string>")
+    return F.concat_ws(TAB, before, F.slice(fields, index + 2, F.size(fields)))
+
+
 def record_without_time(fields: Column) -> Column:
     """The fields without the second one (the query time), joined by tabs."""
-    return F.concat_ws(TAB, F.slice(fields, 1, 1), F.slice(fields, 3, F.size(fields)))
+    return record_without_field(fields, 1)
 
 
 def query_day(query_time: Column) -> Column:

@@ -27,13 +27,42 @@ def log_lines(query_log: DataFrame) -> DataFrame:
     )
 
 
-def key_values(lines: DataFrame, line_col: str = "line", drop_line: bool = True) -> DataFrame:
-    """Cut every line at its first tab into ``key`` and ``value``."""
+def key_values(
+    lines: DataFrame, line_col: str = "line", drop_line: bool = True, sep: str = L.TAB
+) -> DataFrame:
+    """Cut every line at its first separator (a tab by default) into ``key`` and ``value``."""
+    if not sep:
+        raise ValueError("the separator must not be empty")
     line = F.col(line_col)
-    out = lines.withColumn("key", L.line_key(line)).withColumn("value", L.line_value(line))
+    out = lines.withColumn("key", L.line_key(line, sep)).withColumn("value", L.line_value(line, sep))
     return out.drop(line_col) if drop_line else out
 
 
+def filter_key(kv: DataFrame, user_id: str) -> DataFrame:
+    """Rows whose key equals ``user_id`` ignoring case, without trimming."""
+    return kv.where(L.same_user(F.col("key"), F.lit(user_id)))
+
+
+def flag_clicks(kv: DataFrame) -> DataFrame:
+    """Add ``is_click``: the value has exactly four fields."""
+    return with_field_count(kv).withColumn("is_click", L.is_click(F.col("n_fields")))
+
+
+def drop_field(kv: DataFrame, index: int = 1) -> DataFrame:
+    """Replace ``value`` by its fields without the one at ``index``, rejoined by tabs.
+
+    Rows whose value has no fields (only tabs) are dropped; an empty value
+    stays an empty record.
+    """
+    fields = L.split_fields(F.col("value"))
+    return (
+        kv.withColumn("fields", fields)
+        .where(F.size("fields") > 0)
+        .withColumn("value", L.record_without_field(F.col("fields"), index))
+        .drop("fields")
+    )
+
+
 def split_log_fields(kv: DataFrame) -> DataFrame:
     """Add ``fields`` (ragged, trailing empty fields dropped) and ``n_fields``."""
     return kv.withColumn("fields", L.split_fields(F.col("value"))).withColumn(
@@ -112,7 +141,7 @@ def user_history(lines: DataFrame, user_id: str) -> DataFrame:
     """
     if user_id is None:
         raise ValueError("a user id is required")
-    kv = key_values(lines).where(L.same_user(F.col("key"), F.lit(user_id)))
+    kv = filter_key(key_values(lines), user_id)
     return history_records(kv).select(F.lit(user_id).alias("user_id"), "record")
 
 

@@ -39,6 +39,22 @@ def search_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def total_searches(kv: DataFrame) -> DataFrame:
+    """One row: the number of valid rows, clicks and repeats included."""
+    return valid_only(kv).agg(F.count(F.lit(1)).alias("total_searches"))
+
+
+def total_clicks(kv: DataFrame) -> DataFrame:
+    """One row: the number of valid rows with exactly four fields."""
+    clicks = with_field_count(valid_only(kv))
+    return clicks.agg(_zero(F.count_if(L.is_click(F.col("n_fields")))).alias("total_clicks"))
+
+
+def unique_users(kv: DataFrame) -> DataFrame:
+    """One row: the number of distinct valid keys, compared as exact text."""
+    return valid_only(kv).agg(F.count_distinct("key").alias("unique_users"))
+
+
 def summary_report_text(summary: DataFrame) -> DataFrame:
     """The summary as one text report, in the classic wording and spacing."""
     report = F.format_string(

@@ -88,6 +88,26 @@ def word_count_per_source(corpus: DataFrame) -> DataFrame:
     return count_by(doc_words(corpus).select("source", "word"), "source", "word")
 
 
+def sum_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Integer sum of ``value`` per ``key``, as column ``n``; partial sums per task first."""
+    return df.groupBy(key).agg(F.sum(value).cast("long").alias("n"))
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Order rows by the key's bytes, so '10' precedes '7' and 'Z' precedes 'a'."""
+    return df.orderBy(F.col(key).asc())
+
+
+def lowercase_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lower-case every line with Spark's locale-independent rules."""
+    return lines.withColumn(line_col, F.lower(F.col(line_col)))
+
+
+def remove_patterns(lines: DataFrame, patterns: list[str], line_col: str = "line") -> DataFrame:
+    """Delete every match of each pattern in turn from every line."""
+    return lines.withColumn(line_col, T.remove_patterns(F.col(line_col), patterns))
+
+
 def merge_count_tables(*tables: DataFrame, key: str = "word") -> DataFrame:
     """Merge count tables (key, n, ...) by adding the counts of equal keys."""
     if not tables:
@@ -95,7 +115,7 @@ def merge_count_tables(*tables: DataFrame, key: str = "word") -> DataFrame:
     stacked = tables[0].select(key, "n")
     for table in tables[1:]:
         stacked = stacked.unionByName(table.select(key, "n"))
-    return stacked.groupBy(key).agg(F.sum("n").cast("long").alias("n"))
+    return sum_by_key(stacked, key, "n")
 
 
 def effective_skip_patterns(skip_lists: DataFrame) -> DataFrame:
@@ -176,12 +196,11 @@ def clean_lines(
 
     Patterns are not lower-cased, and they act on substrings within a line.
     """
-    line = F.col(line_col)
     if not case_sensitive:
-        line = F.lower(line)
+        lines = lowercase_lines(lines, line_col)
     if patterns:
-        line = T.remove_patterns(line, patterns)
-    return lines.withColumn(line_col, line)
+        lines = remove_patterns(lines, patterns, line_col)
+    return lines
 
 
 def filtered_word_count(

@@ -175,3 +175,21 @@ def test_summary_per_day_keeps_shape_only(spark):
     )
     got = rows(summary.summary_per_day(log))
     assert got == Counter({("2026-02-30", 0, 1, 1): 1, ("2026-03-01", 1, 1, 1): 1, (None, 0, 3, 3): 1})
+
+
+def test_small_operators_compose_into_the_jobs(spark):
+    kv = logs.key_values(lines_df(spark, SEARCH_LOG))
+    valid = logs.valid_only(kv)
+    assert summary.total_searches(kv).collect()[0][0] == 12
+    assert summary.total_clicks(kv).collect()[0][0] == 6
+    assert summary.unique_users(kv).collect()[0][0] == 5
+    assert logs.flag_clicks(valid).where("is_click").count() == 6
+    assert logs.filter_key(kv, "guest").count() == 1
+    dropped = {r.value for r in logs.drop_field(logs.filter_key(kv, "9"), 0).collect()}
+    assert dropped == {"2006-03-01 10:00:00\t4", "2006-03-01 10:00:00\t\tftp://example.com",
+                       "2006-03-01 10:00:00\t1\tHTTP://EXAMPLE.COM\tx"}
+
+
+def test_key_value_with_another_separator(spark):
+    kv = logs.key_values(lines_df(spark, ["a|b|c", "abc", "|x"]), sep="|")
+    assert sorted((r.key, r.value) for r in kv.collect()) == [("", "x"), ("a", "b|c"), ("abc", "")]

@@ -145,3 +145,11 @@ def test_query_terms_come_from_valid_queries_only(spark):
     records = logs.log_records(log.withColumn("log_file", F.lit("f")).withColumn("line_no", F.lit(1)))
     got = rows(words.query_term_count(records))
     assert got == Counter({("red", 1): 1, ("-", 2): 1, ("shoes", 1): 1})
+
+
+def test_sum_and_sort_by_key(spark):
+    df = spark.createDataFrame([("7", 1), ("10", 2), ("7", 3), ("Z", 1), ("a", 1)], "k STRING, v BIGINT")
+    summed = words.sum_by_key(df, "k", "v")
+    assert [tuple(r) for r in words.sort_by_key(summed, "k").collect()] == [
+        ("10", 2), ("7", 4), ("Z", 1), ("a", 1)
+    ]
