@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logsift.incremental.ledger import FileLedger, write_batch
 from logsift.operators import logs, summary, words
+from logsift.sinks import histories
 from logsift.sinks.text import key_value_lines
 
 RECORDS = "records"
@@ -151,24 +152,35 @@ def history_incremental_export(
     log_files: DataFrame,
     state_dir: str,
     max_files: int = 10,
+    buckets: int = histories.HISTORY_BUCKETS,
 ) -> DataFrame:
-    """Append each new file's valid histories, partitioned by user; return the store.
+    """Append each new file's valid histories to a store partitioned by user; return it.
 
-    Within a batch, rows are range-partitioned on (user_id, log_file, line_no)
-    so a busy user's rows spread over several writers while each writer holds
-    only a narrow range of users and writes few files.
+    Each batch is written under ``batch_id=K`` in hash buckets of ``user_id``,
+    sorted by user inside each bucket (see ``sinks.histories``), so one user's
+    rows are read from one bucket folder per batch.
     """
     ledger = FileLedger(spark, state_dir)
     path = f"{state_dir}/{HISTORIES}"
 
     def process(lines: DataFrame, batch_id: int) -> None:
         rows = logs.all_histories_located(logs.log_lines(lines))
-        laid_out = rows.repartitionByRange("user_id", "log_file", "line_no").drop("log_file", "line_no")
-        write_batch(laid_out, path, batch_id, "user_id")
+        write_batch(histories.bucketed_by_user(rows, buckets), path, batch_id, "user_bucket")
 
     ledger.run_all(query_log, log_files, process, max_files)
     try:
-        schema = "record STRING, batch_id INT, user_id STRING"
+        schema = "user_id STRING, record STRING, batch_id INT, user_bucket INT"
         return ledger.committed(path, schema).select("user_id", "record")
     except FileNotFoundError:
         return spark.createDataFrame([], "user_id STRING, record STRING")
+
+
+def read_stored_history(spark: SparkSession, state_dir: str, user_id: str) -> DataFrame:
+    """One user's rows of the incremental history store, from committed batches."""
+    ledger = FileLedger(spark, state_dir)
+    schema = "user_id STRING, record STRING, batch_id INT, user_bucket INT"
+    store = ledger.committed(f"{state_dir}/{HISTORIES}", schema)
+    wanted = (F.col("user_bucket") == histories.user_bucket(F.lit(user_id))) & (
+        F.col("user_id") == F.lit(user_id)
+    )
+    return store.where(wanted).select("user_id", "record")

@@ -1,30 +1,59 @@
-"""Per-user history exports that can be read back one user at a time."""
+"""Per-user history exports that can be read back one user at a time.
+
+The export is partitioned by a hash of ``user_id`` into a fixed number of
+bucket folders (``user_bucket=NN``) and, inside each bucket, sorted by user.
+Reading one user opens only that user's bucket, and Parquet's min/max
+statistics skip the row groups that cannot hold the user.  Unlike one folder
+per user value, the number of folders does not grow with the number of users,
+so millions of users do not mean millions of folders and tiny files.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HISTORY_SCHEMA = "record STRING, user_id STRING"
+HISTORY_BUCKETS = 64
+HISTORY_SCHEMA = "user_id STRING, record STRING, user_bucket INT"
+
 
+def user_bucket(user_id: Column, buckets: int = HISTORY_BUCKETS) -> Column:
+    """The bucket a user's rows are stored in."""
+    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
 
-def write_user_histories(located: DataFrame, path: str) -> None:
-    """Write (user_id, record) partitioned by user_id.
 
-    ``located`` also carries log_file and line_no.  Rows are range-partitioned
-    on (user_id, log_file, line_no): each writer task gets a narrow, contiguous
-    range of users, so it opens few partition folders, and a very busy user's
-    rows are spread over several tasks instead of one.
+def bucketed_by_user(located: DataFrame, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """(user_bucket, user_id, record) laid out for writing, clustered by user.
+
+    Rows are range-partitioned on (bucket, user, file, line): every writer task
+    holds a contiguous run of buckets and users, so it writes few files, and a
+    very busy user's rows spread over several tasks instead of one.
     """
-    laid_out = located.repartitionByRange("user_id", "log_file", "line_no").select("user_id", "record")
-    laid_out.write.mode("errorifexists").partitionBy("user_id").parquet(path)
+    order = ["user_bucket", "user_id", "log_file", "line_no"]
+    return (
+        located.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("user_bucket", "user_id", "record")
+    )
 
 
-def read_user_history(spark: SparkSession, path: str, user_id: str) -> DataFrame:
-    """One user's rows of an export; only that user's folder is read.
+def write_user_histories(located: DataFrame, path: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Write (user_id, record) from rows that also carry log_file and line_no."""
+    bucketed_by_user(located, buckets).write.mode("errorifexists").partitionBy("user_bucket").parquet(path)
 
-    User ids stay text (partition type inference is off in the schema), so a
-    key such as '007' is not read back as the number 7.
-    """
+
+def read_histories(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of an export as (user_id, record)."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("user_id", "record")
+
+
+def read_user_history(
+    spark: SparkSession, path: str, user_id: str, buckets: int = HISTORY_BUCKETS
+) -> DataFrame:
+    """One user's rows of an export; only that user's bucket is read."""
     export = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    return export.where(F.col("user_id") == F.lit(user_id)).select("user_id", "record")
+    wanted = (F.col("user_bucket") == user_bucket(F.lit(user_id), buckets)) & (
+        F.col("user_id") == F.lit(user_id)
+    )
+    return export.where(wanted).select("user_id", "record")

@@ -148,6 +148,10 @@ def test_history_export_reads_back_one_user(spark, scratch):
     located = logs.all_histories_located(logs.log_lines(table))
     out = f"{scratch}/export"
     histories.write_user_histories(located, out)
-    assert sorted(d for d in os.listdir(out) if d.startswith("user_id=")) == ["user_id=007", "user_id=7"]
+    folders = [d for d in os.listdir(out) if d.startswith("user_bucket=")]
+    assert 1 <= len(folders) <= 2
     got = rows(histories.read_user_history(spark, out, "007"))
     assert got == rows(logs.user_history(logs.log_lines(table), "007"))
+    assert rows(histories.read_histories(spark, out)) == rows(logs.all_histories(logs.log_lines(table)))
+    plan = histories.read_user_history(spark, out, "007")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(user_bucket" in plan and "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,007)]" in plan

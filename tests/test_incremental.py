@@ -88,6 +88,13 @@ def test_summary_outputs_are_rewritten_after_each_run(spark, scratch):
     assert text.startswith("Total Clicks 3 \n \nTotal Searches  6 \n \nUnique Users   4")
 
 
+def test_stored_history_reads_one_user(spark, scratch):
+    query_log, log_files = tables(spark, FILES)
+    jobs.history_incremental_export(spark, query_log, log_files, scratch, 2)
+    got = rows(jobs.read_stored_history(spark, scratch, "2"))
+    assert got == rows(logs.user_history(logs.log_lines(query_log), "2"))
+
+
 def test_nothing_to_do_is_a_no_op(spark, scratch):
     query_log, log_files = tables(spark, FILES)
     ledger = FileLedger(spark, scratch)
