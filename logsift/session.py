@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins and
 # shuffle sizes at run time, splits skewed join partitions and coalesces small
-# shuffle partitions.  Timestamps are read and written in UTC.
+# shuffle partitions.  Timestamps are read and written in UTC.  The web UI is
+# off; stage and task times come from the event log when it is enabled.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass": (
