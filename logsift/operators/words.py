@@ -168,22 +168,28 @@ def resolve_skip_list(skip_lists: DataFrame, list_name: str) -> list[str]:
     """Validated patterns of one list, in the order they are applied.
 
     The list is small side data, so its patterns come to the driver and become
-    literals of the counting plan.  Validation runs first: an unknown list or a
-    pattern that does not compile stops the job before anything is counted.
+    literals of the counting plan.  One job checks and orders the list: an
+    unknown list, a pattern that does not compile or a list longer than
+    MAX_SKIP_PATTERNS stops the job before anything is counted.
     """
     one = skip_lists.where(F.col("list_name") == F.lit(list_name))
-    checked = validate_skip_patterns(one).where(~F.col("valid")).select("seq", "pattern").limit(5)
-    bad = checked.collect()
-    if bad:
-        shown = ", ".join(f"{r.seq}: {r.pattern!r}" for r in bad)
-        raise InvalidSkipList(f"skip list {list_name!r} holds invalid patterns ({shown})")
-    kept = effective_skip_patterns(one).orderBy("position").select("pattern").limit(MAX_SKIP_PATTERNS + 1)
-    patterns = [r.pattern for r in kept.collect()]
-    if not patterns:
+    ordered = (
+        effective_skip_patterns(one)
+        .withColumn("valid", pattern_compiles(F.col("pattern")))
+        .orderBy("position")
+        .select("pattern", "valid")
+        .limit(MAX_SKIP_PATTERNS + 1)
+        .collect()
+    )
+    if not ordered:
         raise InvalidSkipList(f"unknown skip list {list_name!r}")
-    if len(patterns) > MAX_SKIP_PATTERNS:
+    if len(ordered) > MAX_SKIP_PATTERNS:
         raise InvalidSkipList(f"skip list {list_name!r} has more than {MAX_SKIP_PATTERNS} patterns")
-    return patterns
+    bad = [r.pattern for r in ordered if not r.valid]
+    if bad:
+        shown = ", ".join(repr(p) for p in bad[:5])
+        raise InvalidSkipList(f"skip list {list_name!r} holds invalid patterns ({shown})")
+    return [r.pattern for r in ordered]
 
 
 def clean_lines(
