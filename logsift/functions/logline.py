@@ -50,14 +50,13 @@ def clean_log_line(line: Column, line_no: Column) -> Column:
     """The line as a text reader returns it.
 
     A byte-order mark is dropped from the first line of a file and one
-    trailing carriage return from any line.  Nothing else changes.
+    trailing carriage return from any line.  Nothing else changes.  Written as
+    one substring with computed bounds, so it stays cheap when Spark inlines it
+    into the filters it pushes into the scan.
     """
-    no_bom = F.when(
-        (line_no == 1) & line.startswith(BYTE_ORDER_MARK), line.substr(F.lit(2), _rest())
-    ).otherwise(line)
-    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(
-        no_bom
-    )
+    bom = ((line_no == 1) & line.startswith(BYTE_ORDER_MARK)).cast("int")
+    cr = line.endswith("\r").cast("int")
+    return line.substr(bom + 1, F.length(line) - bom - cr)
 
 
 def line_key(line: Column, sep: str = TAB) -> Column:
@@ -91,6 +90,16 @@ def split_fields(value: Column) -> Column:
     ).otherwise(F.split(trimmed, TAB, -1))
 
 
+def has_fields(value: Column) -> Column:
+    """True when split_fields(value) is not empty, computed without splitting.
+
+    Only a non-empty value made entirely of tabs has no fields.  Filters are
+    pushed into the scan with their inputs inlined, so a filter must stay this
+    cheap rather than test the size of the split list.
+    """
+    return (value == "") | (_trailing_tabs_removed(value) != "")
+
+
 def field_count(value: Column) -> Column:
     """Size of split_fields(value), computed without building the array."""
     trimmed = _trailing_tabs_removed(value)

@@ -54,12 +54,8 @@ def drop_field(kv: DataFrame, index: int = 1) -> DataFrame:
     Rows whose value has no fields (only tabs) are dropped; an empty value
     stays an empty record.
     """
-    fields = L.split_fields(F.col("value"))
-    return (
-        kv.withColumn("fields", fields)
-        .where(F.size("fields") > 0)
-        .withColumn("value", L.record_without_field(F.col("fields"), index))
-        .drop("fields")
+    return kv.where(L.has_fields(F.col("value"))).withColumn(
+        "value", L.record_without_field(L.split_fields(F.col("value")), index)
     )
 
 
@@ -85,24 +81,25 @@ def log_records(lines: DataFrame) -> DataFrame:
 
     query, query_time, item_rank and click_url are the first four fields, null
     when the line has fewer; later fields are ignored.  Values stay text.
+
+    The query (text before the value's first tab) and the field count are
+    computed without splitting, so filters on them, which Spark pushes into
+    the scan, stay cheap; the split list only feeds the other three fields.
     """
     kv = valid_only(key_values(lines))
-    fields = L.split_fields(F.col("value"))
+    value = F.col("value")
+    fields = L.split_fields(value)
+    n_fields = L.field_count(value)
     return kv.select(
         "log_file",
         "line_no",
         F.col("key").alias("user_id"),
-        fields.alias("fields"),
-    ).select(
-        "log_file",
-        "line_no",
-        "user_id",
-        F.get("fields", 0).alias("query"),
-        F.get("fields", 1).alias("query_time"),
-        F.get("fields", 2).alias("item_rank"),
-        F.get("fields", 3).alias("click_url"),
-        F.size("fields").cast("int").alias("n_fields"),
-        L.is_click(F.size("fields")).alias("is_click"),
+        F.when(L.has_fields(value), F.substring_index(value, L.TAB, 1)).alias("query"),
+        F.get(fields, 1).alias("query_time"),
+        F.get(fields, 2).alias("item_rank"),
+        F.get(fields, 3).alias("click_url"),
+        n_fields.alias("n_fields"),
+        L.is_click(n_fields).alias("is_click"),
     )
 
 
@@ -123,12 +120,10 @@ def history_records(kv: DataFrame) -> DataFrame:
     Adds ``record`` and keeps the other columns; rows whose value is only tabs
     give nothing.
     """
-    fields = L.split_fields(F.col("value"))
     return (
-        kv.withColumn("fields", fields)
-        .where(F.size("fields") > 0)
-        .withColumn("record", L.record_without_time(F.col("fields")))
-        .drop("fields", "value")
+        kv.where(L.has_fields(F.col("value")))
+        .withColumn("record", L.record_without_time(L.split_fields(F.col("value"))))
+        .drop("value")
     )
 
 

@@ -193,3 +193,13 @@ def test_small_operators_compose_into_the_jobs(spark):
 def test_key_value_with_another_separator(spark):
     kv = logs.key_values(lines_df(spark, ["a|b|c", "abc", "|x"]), sep="|")
     assert sorted((r.key, r.value) for r in kv.collect()) == [("", "x"), ("a", "b|c"), ("abc", "")]
+
+
+def test_line_cleaning_edge_cases(spark):
+    bom = "\ufeff"
+    table = log_table(spark, {"c.tsv": [bom + "\r", "\r", "", bom, "a\r\n"], "d.tsv": [bom]})
+    got = {(r.log_file, r.line_no): r.line for r in logs.log_lines(table).collect()}
+    assert got == {
+        ("c.tsv", 1): "", ("c.tsv", 2): "", ("c.tsv", 3): "", ("c.tsv", 4): bom,
+        ("c.tsv", 5): "a\r\n", ("d.tsv", 1): "",
+    }
