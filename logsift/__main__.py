@@ -6,6 +6,12 @@
     python -m logsift line-count <in> <out>
     python -m logsift word-count <in> <out> [<shards>]
     python -m logsift word-count-filtered [--lower] <in> <out> [-skip <pattern file>]
+    python -m logsift ingest <tables> <state> [<files per run>]
+    python -m logsift export-histories <tables> <out>
+
+<in> is a directory of log or text files; <tables> a folder of stored Parquet
+tables (query_log, log_files, ...); <state> the ingest job's state folder,
+reused from run to run.
 
 Run it with spark-submit on a cluster; the session takes its settings from there.
 """
@@ -14,7 +20,11 @@ from __future__ import annotations
 
 import sys
 
+from logsift.incremental import jobs as incremental
+from logsift.operators import logs
 from logsift.plans import jobs
+from logsift.sinks import histories
+from logsift.sources import tables
 from logsift.session import build_session
 from logsift.sources.text_files import read_patterns_file
 
@@ -51,6 +61,15 @@ def main(argv: list[str]) -> int:
         patterns = read_patterns_file(spark, args[3]) if len(args) == 4 else None
         n = jobs.word_count_filtered_job(spark, args[0], args[1], patterns, case_sensitive=not lower)
         print(f"input words {n}")
+    elif job == "ingest" and len(args) in (2, 3):
+        files = int(args[2]) if len(args) == 3 else 10
+        query_log = tables.read_query_log(spark, args[0])
+        log_files = tables.read_log_files(spark, args[0])
+        records = incremental.ingest_log_files(spark, query_log, log_files, args[1], files)
+        print(f"records stored {records.count()}")
+    elif job == "export-histories" and len(args) == 2:
+        lines = logs.log_lines(tables.read_query_log(spark, args[0]))
+        histories.write_user_histories(logs.all_histories_located(lines), args[1])
     else:
         print(USAGE, file=sys.stderr)
         return 2

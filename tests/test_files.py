@@ -155,3 +155,20 @@ def test_history_export_reads_back_one_user(spark, scratch):
     assert rows(histories.read_histories(spark, out)) == rows(logs.all_histories(logs.log_lines(table)))
     plan = histories.read_user_history(spark, out, "007")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(user_bucket" in plan and "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,007)]" in plan
+
+
+def test_ingest_and_export_from_the_command_line(spark, scratch, test_data_root):
+    data_dir = f"{test_data_root}/sf0.001"
+    assert main(["ingest", data_dir, f"{scratch}/state", "20"]) == 0
+    assert main(["ingest", data_dir, f"{scratch}/state"]) == 0
+    assert main(["export-histories", data_dir, f"{scratch}/export"]) == 0
+    from logsift.incremental import jobs as incremental
+    from logsift.plans import catalog
+
+    stored = incremental.ingest_log_files(
+        spark, catalog.tables.read_query_log(spark, data_dir),
+        catalog.tables.read_log_files(spark, data_dir), f"{scratch}/state",
+    )
+    assert rows(stored) == rows(catalog.parse_log_records(spark, data_dir))
+    exported = histories.read_histories(spark, f"{scratch}/export")
+    assert rows(exported) == rows(catalog.export_all_histories(spark, data_dir))
