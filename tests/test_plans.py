@@ -14,7 +14,9 @@ def plan_text(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def data_dir(test_data_root):
+def data_dir(spark, test_data_root):
+    # Plan text shortens long metadata such as pushed filters; show it whole.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return f"{test_data_root}/sf0.01"
 
 
