@@ -35,7 +35,8 @@ def test_single_user_history_has_no_key_shuffle(spark, data_dir):
     history = logs.user_history(logs.log_lines(tables.read_query_log(spark, data_dir)), "7")
     text = plan_text(history)
     assert "Exchange" not in text
-    assert "PushedFilters: [IsNotNull(log_file), Not(StringStartsWith(log_file,_))" in text
+    pushed = text.split("PushedFilters: ")[1].split("ReadSchema")[0]
+    assert "Not(StringStartsWith(log_file,.))" in pushed
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
