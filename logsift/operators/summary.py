@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logsift.functions import logline as L
 from logsift.operators.logs import key_values, valid_only, with_field_count
 
+# The fixed label of the one row the two line-count jobs output.
 LINE_COUNT_LABEL = "numberofSearches"
 
 
