@@ -63,3 +63,15 @@ def test_small_scans_are_spread_and_large_ones_kept(spark):
     assert tables.spread_small_input(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(10).repartition(spark.sparkContext.defaultParallelism * 4)
     assert tables.spread_small_input(many) is many
+
+
+def test_summary_reads_the_log_once(spark, data_dir):
+    text = plan_text(catalog.search_summary(spark, data_dir))
+    assert text.count("Scan parquet") == 1
+
+
+def test_file_job_summary_is_one_pass(spark):
+    lines = spark.createDataFrame([("1\ta\tt",), ("2\tb",)], "line STRING")
+    per_user = summary.user_activity(lines)
+    text = plan_text(per_user)
+    assert text.count("Exchange") == 1
