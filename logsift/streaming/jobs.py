@@ -22,8 +22,6 @@ Aggregation state lives in the state store under the checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +65,12 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_changelog(stream: DataFrame, state_dir: str, on_batch: Callable | None = None) -> str:
+def run_changelog(stream: DataFrame, state_dir: str) -> str:
     """Run an update-mode aggregation into a per-batch changelog; returns its path."""
     changes = f"{state_dir}/changes"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
-        if on_batch is not None:
-            on_batch(batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(store), f"{state_dir}/checkpoint")
     return changes
@@ -151,29 +147,48 @@ def stream_corpus_word_count(
     return _read_changelog(spark, changes, ["word"], ["n"], "word STRING, n BIGINT")
 
 
+def running_summary(lines: DataFrame) -> DataFrame:
+    """Summary totals of a line stream as one global running aggregate.
+
+    Every valid line adds one search, and one click when it has four fields.
+    A second branch keeps each user key only the first time it is seen
+    (streaming deduplication, whose state holds the keys seen so far, spread
+    over the shuffle partitions by key) and adds one user for it.  The union
+    of the two branches is summed, so a micro-batch updates a single totals
+    row without looking at earlier batches.
+    """
+    valid = logs.with_field_count(logs.valid_only(logs.key_values(lines)))
+    searches = valid.select(
+        F.lit(1).alias("search"),
+        F.when(L.is_click(F.col("n_fields")), 1).otherwise(0).alias("click"),
+        F.lit(0).alias("new_user"),
+    )
+    first_seen = valid.select("key").dropDuplicates(["key"]).select(
+        F.lit(0).alias("search"), F.lit(0).alias("click"), F.lit(1).alias("new_user")
+    )
+    return searches.unionByName(first_seen).agg(
+        F.sum("click").cast("long").alias("total_clicks"),
+        F.sum("search").cast("long").alias("total_searches"),
+        F.sum("new_user").cast("long").alias("unique_users"),
+    )
+
+
 def stream_search_summary(
     spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Running summary totals; one totals row is stored after every micro-batch.
 
-    Per-user searches and clicks are kept in the state store, so distinct users
-    stay exact.  After each micro-batch the changed users are stored and the
-    totals are recomputed from the newest row of every user.
+    Seen user keys live in the state store, so distinct users stay exact.  A
+    micro-batch with no valid lines stores nothing; the newest stored row is
+    the current total.
     """
-    per_user = summary.user_activity(log_line_stream(spark, landing_dir, files_per_batch))
+    totals = running_summary(log_line_stream(spark, landing_dir, files_per_batch))
     totals_path = f"{state_dir}/totals"
-    changes_path = f"{state_dir}/changes"
-
-    def store_totals(batch_id: int) -> None:
-        users = latest_rows(spark, changes_path, ["user_id"], ["searches", "clicks"], upto=batch_id)
-        totals = users.agg(
-            F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("total_clicks"),
-            F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("total_searches"),
-            F.count(F.lit(1)).alias("unique_users"),
-        )
-        write_batch(totals, totals_path, batch_id)
-
-    run_changelog(per_user, state_dir, on_batch=store_totals)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, totals_path, batch_id)
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(store), f"{state_dir}/checkpoint")
     zero = spark.createDataFrame(
         [(0, 0, 0)], "total_clicks BIGINT, total_searches BIGINT, unique_users BIGINT"
     )

@@ -47,6 +47,18 @@ def test_summary_and_per_user_streams(spark, scratch):
     assert rows(got) == rows(summary.non_com_search_count(lines))
 
 
+def test_summary_stream_resumes_and_counts_returning_users_once(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    land(spark, landing, FIRST)
+    first = jobs.stream_search_summary(spark, landing, state)
+    assert rows(first) == rows(summary.search_summary(logs.log_lines(log_table(spark, FIRST))))
+    # User 1 is in both deliveries and must stay one user.
+    land(spark, landing, LATER)
+    final = jobs.stream_search_summary(spark, landing, state)
+    everything = logs.log_lines(log_table(spark, {**FIRST, **LATER}))
+    assert rows(final) == rows(summary.search_summary(everything))
+
+
 def test_append_streams_resume(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, landing, FIRST)
