@@ -9,61 +9,81 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-from pyspark import TaskContext
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from logsift.llm.frames import read_documents
 
-PIECES = StructType.fromDDL(
-    "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
+PIECES = StructType(
+    [StructField(n, LongType()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
+    + [StructField("ids", BinaryType())]
 )
 ID_BYTES = 4
 # How many words a task remembers with their ids, and how many pieces it hands over at once.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 PIECES_PER_BATCH = 2_000
 
 
+def _byte_characters() -> dict[int, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, and the remaining bytes
+    take the code points from 256 on, in order.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 class WordIds(dict):
     """Ids of whole words as little-endian 32-bit bytes, tokenized on first use.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in order.  A plain ASCII word is split by the
-    tokenizer's own pattern and goes straight to its merge model; any other
-    word takes the tokenizer's full path.
+    are those of its words in order.  A word of ASCII and common Latin letters
+    is split by the tokenizer's own pattern and goes straight to its merge
+    model; any other word takes the tokenizer's full path.
     """
 
-    _parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    _plain = re.compile(r"[!-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017E]+")
+    _parts = re.compile(
+        r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00DF-\u00F6\u00F8-\u017E]+|[0-9]|[^a-z0-9\u00DF-\u00F6\u00F8-\u017E]+"
+    )
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model = self._tokenizer.model
+        self._merged: dict[str, bytes] = {}
+        self._bytes = _byte_characters()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isprintable() and "<|" not in text:
-            tokenize = self._tokenizer.model.tokenize
-            ids = [t.id for part in self._parts.findall(text.lower()) for t in tokenize(part)]
+        if self._plain.fullmatch(text) and "<|" not in text:
+            packed = b"".join([self._merged.get(p) or self._merge(p) for p in self._parts.findall(text.lower())])
         else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            packed = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = packed = _packed(ids)
+            self._merged.clear()
+        self[word] = packed
+        return packed
+
+    def _merge(self, part: str) -> bytes:
+        plain = part if part.isascii() else part.encode().decode("latin-1").translate(self._bytes)
+        self._merged[part] = packed = _packed([token.id for token in self._model.tokenize(plain)])
         return packed
 
 
 def _packed(ids: list[int]) -> bytes:
-    values = array("I", ids)
-    if values.itemsize != ID_BYTES or os.sys.byteorder != "little":
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
-    return values.tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class OpenSequences:
