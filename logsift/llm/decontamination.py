@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,10 @@ LEAKS = "doc_id BIGINT, item_id BIGINT, start_word BIGINT, words BIGINT, similar
 class PassageIndex:
     """Benchmark passages by length, with their fingerprints in blocks of eight bits."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, radius: int):
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, radius: int, min_similarity: float):
         self.width, self.radius = shingle_words, radius
+        # Of two windows of equal length, this share of shingles must be common for the similarity.
+        self.min_shared = 2 * min_similarity / (1 + min_similarity) - 1e-9
         self.lengths: dict[int, dict] = {}
         self.word_ids: dict[str, int] = {}
         shingles = [np.empty(0, np.uint64)]
@@ -55,22 +57,37 @@ class PassageIndex:
             group["near"] = np.bitwise_count(np.arange(256, dtype=np.uint8)[None, :, None] ^ blocks.T[:, None, :]) <= radius // BLOCKS
 
     def places(self, words: list[str]) -> np.ndarray:
-        """Positions of the shingles that occur in any passage; elsewhere no window can be similar."""
-        numbers = np.fromiter((self.word_ids.get(w, 0) for w in words), np.int64, len(words))
-        if len(words) < self.width or not numbers.any():
+        """Positions of the shingles that occur in any passage."""
+        numbers = np.fromiter(map(self.word_ids.get, words, repeat(0)), np.int64, len(words))
+        if len(words) < self.width:
             return np.empty(0, np.int64)
-        return np.flatnonzero(np.isin(_rolling(numbers, self.width), self.shingles))
+        known = np.cumsum(np.concatenate([[0], numbers > 0]))
+        places = np.flatnonzero(known[self.width :] - known[: -self.width] == self.width)
+        if not len(places):
+            return places
+        hashes = _rolling(numbers, self.width)[places]
+        at = np.searchsorted(self.shingles, hashes).clip(max=len(self.shingles) - 1)
+        return places[self.shingles[at] == hashes]
 
     def candidates(self, words: list[str]) -> Iterator[tuple[int, int, int, Counter]]:
-        """(start, length, item, its shingles) of all windows within the radius of a passage."""
+        """(start, length, item, its shingles) of all windows within the radius of a passage.
+
+        Windows with too few shingles of any passage cannot reach the
+        similarity and are left out before they are fingerprinted.
+        """
         places = self.places(words)
         if not len(places):
             return
         hashes = word_hashes(words)
+        shared = np.zeros(len(words) + 1, np.int64)
+        shared[places + 1] = 1
+        shared = shared.cumsum()
         for length, group in self.lengths.items():
-            reach = np.arange(self.width - length, 1)
-            starts = np.unique((places[:, None] + reach).ravel())
-            starts = starts[(starts >= 0) & (starts <= len(words) - length)]
+            if length > len(words):
+                continue
+            shingles = length - self.width + 1
+            held = shared[shingles : len(words) - self.width + 2] - shared[: len(words) - length + 1]
+            starts = np.flatnonzero(held >= max(1, self.min_shared * shingles))
             if not len(starts):
                 continue
             prints = window_fingerprints(hashes, starts, length)
@@ -151,7 +168,7 @@ def _search(
     held = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(held.value, shingle_words, radius)
+        index = PassageIndex(held.value, shingle_words, radius, min_similarity)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
