@@ -1,10 +1,10 @@
 """Command line for the classic jobs.
 
     python -m logsift search-history <in> <out> <user id>
-    python -m logsift search-summary <in> <out> [<shards>]
+    python -m logsift search-summary <in> <out> <shards>
     python -m logsift non-com-count <in> <out>
     python -m logsift line-count <in> <out>
-    python -m logsift word-count <in> <out> [<shards>]
+    python -m logsift word-count <in> <out> <shards>
     python -m logsift word-count-filtered [--lower] <in> <out> [-skip <pattern file>]
     python -m logsift ingest <tables> <state> [<files per run>]
     python -m logsift export-histories <tables> <out>
@@ -31,10 +31,6 @@ from logsift.sources.text_files import read_patterns_file
 USAGE = __doc__
 
 
-def _shards(args: list[str], at: int) -> int:
-    return int(args[at]) if len(args) > at else 1
-
-
 def main(argv: list[str]) -> int:
     if not argv:
         print(USAGE, file=sys.stderr)
@@ -45,8 +41,8 @@ def main(argv: list[str]) -> int:
     spark = build_session()
     if job == "search-history" and len(args) == 3:
         jobs.search_history_job(spark, args[0], args[1], args[2])
-    elif job == "search-summary" and len(args) in (2, 3):
-        totals = jobs.search_summary_job(spark, args[0], args[1], _shards(args, 2))
+    elif job == "search-summary" and len(args) == 3:
+        totals = jobs.search_summary_job(spark, args[0], args[1], int(args[2]))
         print(
             f"Total Clicks {totals.total_clicks}\nTotal Searches {totals.total_searches}\n"
             f"Unique Users {totals.unique_users}"
@@ -55,8 +51,8 @@ def main(argv: list[str]) -> int:
         jobs.non_com_search_count_job(spark, args[0], args[1])
     elif job == "line-count" and len(args) == 2:
         jobs.line_count_job(spark, args[0], args[1])
-    elif job == "word-count" and len(args) in (2, 3):
-        jobs.word_count_job(spark, args[0], args[1], _shards(args, 2))
+    elif job == "word-count" and len(args) == 3:
+        jobs.word_count_job(spark, args[0], args[1], int(args[2]))
     elif job == "word-count-filtered" and len(args) in (2, 4) and (len(args) == 2 or args[2] == "-skip"):
         patterns = read_patterns_file(spark, args[3]) if len(args) == 4 else None
         n = jobs.word_count_filtered_job(spark, args[0], args[1], patterns, case_sensitive=not lower)

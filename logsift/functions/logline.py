@@ -142,3 +142,9 @@ def is_com_line(line: Column) -> Column:
 def same_user(key: Column, user_id: Column) -> Column:
     """Keys compared ignoring case (both lower-cased), without trimming."""
     return F.lower(key) == F.lower(user_id)
+
+
+def query_timestamp(query_time: Column) -> Column:
+    """The query time without a time zone, or null if it is malformed or no real date and time."""
+    well_formed = query_time.rlike(QUERY_TIME_PATTERN) & ~query_time.startswith("0000")
+    return F.when(well_formed, query_time.try_cast("timestamp_ntz"))

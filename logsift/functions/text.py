@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,14 +37,10 @@ def body_lines(body: Column) -> Column:
 def remove_patterns(text: Column, patterns: list[str]) -> Column:
     """Delete every match of each pattern in turn, in list order.
 
-    Short lists become a chain of regexp_replace calls with literal patterns,
-    each compiled once per task.  Long lists fold over an array literal, which
-    keeps the expression tree shallow.
+    The list travels as one constant, whatever its length, and each text is
+    folded over it.
     """
-    if len(patterns) <= 100:
-        for pattern in patterns:
-            if pattern != "":
-                text = F.regexp_replace(text, F.lit(pattern), F.lit(""))
-        return text
-    literal = F.array(*[F.lit(p) for p in patterns if p != ""])
-    return F.aggregate(literal, text, lambda acc, p: F.regexp_replace(acc, p, F.lit("")))
+    kept = json.dumps([p for p in patterns if p != ""])
+    return F.aggregate(
+        F.from_json(F.lit(kept), "array<string>"), text, lambda left, p: F.regexp_replace(left, p, F.lit(""))
+    )

@@ -1,9 +1,8 @@
 """Estimates in bounded memory: distinct counts, frequencies and quantiles.
 
-- Distinct counts use HyperLogLog sketches (``hll_sketch_agg``).  With
-  ``lg_k = 14`` a sketch stays in its exact coupon mode up to well past a
-  thousand distinct values and has a relative standard error near 0.8% above
-  that.  A sketch of a small group stays small, so per-group sketches are
+- Distinct counts use theta sketches (``theta_sketch_agg``).  With ``lg_k = 14``
+  a sketch is exact up to about sixteen thousand distinct values and has a
+  relative standard error near 0.8% above that.  A sketch of a small group stays small, so per-group sketches are
   cheap for a long tail of groups.
 - Word frequencies use a count-min sketch held as a small table of
   ``depth x width`` counters, built by an aggregation with at most that many
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.searches import top_k
 
-HLL_LG_K = 14
+SKETCH_LG_K = 14
 
 # Count-min sketch shape: error at most e / width of all tokens, exceeded for a
 # given word with probability below (1000 / width) ** depth at 0.001 of all
@@ -36,9 +35,9 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999, 1.0]
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_estimate(col: F.Column, lg_k: int = HLL_LG_K) -> F.Column:
-    """HyperLogLog estimate of the distinct non-null values of ``col`` (0 if none)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+def distinct_estimate(col: F.Column, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimate of the distinct non-null values of ``col`` (0 if none), exact below 2 ** lg_k."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
 
 
 def approx_unique(df: DataFrame, key: str, out: str) -> DataFrame:

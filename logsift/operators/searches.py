@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.functions import logline as L
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k in ``rank_col``.
@@ -32,6 +34,48 @@ def query_click_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def click_through_rate_per_query(records: DataFrame, min_searches: int = 10) -> DataFrame:
+    """Queries with at least ``min_searches`` searches, ranked by the share that are clicks.
+
+    Queries with equal rates share a rank: 1 plus the number of queries with a
+    higher one.  Only the distinct rates are ordered, not the queries.
+    """
+    if min_searches < 1:
+        raise ValueError("min_searches must be at least 1")
+    rated = query_click_counts(records).where(F.col("searches") >= min_searches)
+    rated = rated.withColumn("ctr", F.col("clicks") / F.col("searches"))
+    higher = Window.orderBy(F.col("ctr").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = rated.groupBy("ctr").agg(F.count(F.lit(1)).alias("n")).select(
+        "ctr", (1 + F.coalesce(F.sum("n").over(higher), F.lit(0))).alias("rank")
+    )
+    return rated.join(ranks, "ctr").select("rank", "query", "searches", "clicks", "ctr")
+
+
+def user_sessions(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Each user's searches cut into sessions where the next one comes over ``gap_minutes`` later.
+
+    Lines without a real query time belong to no session.  Searches of the same
+    second are added up first, so the busiest user's rows in one task are
+    bounded by the seconds the log spans, not by its lines.
+    """
+    if gap_minutes <= 0:
+        raise ValueError("gap_minutes must be positive")
+    timed = records.select("user_id", "is_click", L.query_timestamp(F.col("query_time")).alias("at"))
+    seconds = timed.where(F.col("at").isNotNull()).groupBy("user_id", "at").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if("is_click").alias("clicks")
+    )
+    in_time = Window.partitionBy("user_id").orderBy("at")
+    pause = F.timestamp_diff("SECOND", F.lag("at").over(in_time), F.col("at"))
+    starts = seconds.withColumn("starts", F.coalesce(pause > gap_minutes * 60, F.lit(True)).cast("long"))
+    numbered = starts.withColumn("session_no", F.sum("starts").over(in_time))
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("at").alias("started_at"),
+        F.max("at").alias("ended_at"),
+        F.sum("searches").alias("searches"),
+        F.sum("clicks").alias("clicks"),
+    )
+
+
 def users_per_query(records: DataFrame) -> DataFrame:
     """Per query text: distinct users who issued it and how many times."""
     return _queries(records).groupBy("query").agg(

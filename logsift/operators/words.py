@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from logsift.functions import text as T
 
-# A skip list is a small side list of regular expressions; lists longer than
-# this are refused rather than pulled to the driver.
-MAX_SKIP_PATTERNS = 10_000
-
 
 def words(lines: DataFrame, line_col: str = "line", word_col: str = "word") -> DataFrame:
     """One row per token of ``line_col``; other columns are dropped."""
@@ -72,15 +68,16 @@ def doc_word_counts(corpus: DataFrame) -> DataFrame:
 def word_doc_frequency(corpus: DataFrame) -> DataFrame:
     """Per token: number of documents holding it (df) and total occurrences (n).
 
-    Counting per (document, word) first turns the distinct count into a plain
-    count, and bounds what a very common word sends through the second shuffle
-    by the number of documents.
+    Sorting a document's tokens marks the first of each word, so one grouping
+    by word gives both counts.
     """
-    return (
-        doc_word_counts(corpus)
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("df"), F.sum("n").cast("long").alias("n"))
+    ordered = F.sort_array(T.tokens(T.strip_leading_bom(F.col("body"))))
+    first = F.transform(
+        F.arrays_zip(ordered.alias("word"), F.concat(F.array(F.lit(None).cast("string")), ordered).alias("before")),
+        lambda t: F.struct(t["word"].alias("word"), (~t["word"].eqNullSafe(t["before"])).alias("first")),
     )
+    marked = corpus.select(F.inline(first)).where(F.col("word").isNotNull())
+    return marked.groupBy("word").agg(F.count_if("first").alias("df"), F.count("*").alias("n"))
 
 
 def word_count_per_source(corpus: DataFrame) -> DataFrame:
@@ -140,7 +137,7 @@ def pattern_compiles(pattern: F.Column) -> F.Column:
     ``try_reflect`` calls java.util.regex.Pattern.matches on the executors and
     returns null when it throws, which happens exactly for a bad pattern.
     """
-    return F.expr("try_reflect('java.util.regex.Pattern', 'matches', pattern, '')").isNotNull()
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit("")).isNotNull()
 
 
 def validate_skip_patterns(skip_lists: DataFrame) -> DataFrame:
@@ -167,10 +164,10 @@ class InvalidSkipList(ValueError):
 def resolve_skip_list(skip_lists: DataFrame, list_name: str) -> list[str]:
     """Validated patterns of one list, in the order they are applied.
 
-    The list is small side data, so its patterns come to the driver and become
-    literals of the counting plan.  One job checks and orders the list: an
-    unknown list, a pattern that does not compile or a list longer than
-    MAX_SKIP_PATTERNS stops the job before anything is counted.
+    The list is side data that someone wrote, so its patterns come to the
+    driver and travel with the counting plan.  One job checks and orders the
+    list: an unknown list or a pattern that does not compile stops the job
+    before anything is counted.
     """
     one = skip_lists.where(F.col("list_name") == F.lit(list_name))
     ordered = (
@@ -178,13 +175,10 @@ def resolve_skip_list(skip_lists: DataFrame, list_name: str) -> list[str]:
         .withColumn("valid", pattern_compiles(F.col("pattern")))
         .orderBy("position")
         .select("pattern", "valid")
-        .limit(MAX_SKIP_PATTERNS + 1)
         .collect()
     )
     if not ordered:
         raise InvalidSkipList(f"unknown skip list {list_name!r}")
-    if len(ordered) > MAX_SKIP_PATTERNS:
-        raise InvalidSkipList(f"skip list {list_name!r} has more than {MAX_SKIP_PATTERNS} patterns")
     bad = [r.pattern for r in ordered if not r.valid]
     if bad:
         shown = ", ".join(repr(p) for p in bad[:5])

@@ -23,7 +23,7 @@ DEFAULT_HISTORY_USER = "GUEST"
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = tables.read_query_log(spark, data_dir).select("log_file", "line_no", "line")
-    return logs.log_lines(tables.spread_small_input(stored))
+    return logs.log_lines(stored)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +31,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread_small_input(tables.read_text_corpus(spark, data_dir))
+    return tables.read_text_corpus(spark, data_dir)
 
 
 def _corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread_small_input(words.corpus_lines(tables.read_text_corpus(spark, data_dir)))
+    return words.corpus_lines(tables.read_text_corpus(spark, data_dir))
 
 
 def _skip_patterns(spark: SparkSession, data_dir: str, list_name: str | None) -> list[str]:
@@ -203,6 +203,16 @@ def clicks_per_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.clicks_per_rank(_records(spark, data_dir))
 
 
+def click_through_rate_per_query(spark: SparkSession, data_dir: str, min_searches: int = 10) -> DataFrame:
+    """Queries ranked by the share of their searches that are clicks."""
+    return searches.click_through_rate_per_query(_records(spark, data_dir), min_searches)
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Each user's searches cut into sessions at long pauses."""
+    return searches.user_sessions(_records(spark, data_dir), gap_minutes)
+
+
 def users_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query text: distinct users and searches."""
     return searches.users_per_query(_records(spark, data_dir))

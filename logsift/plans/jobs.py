@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logsift.operators import logs, summary, words
+from logsift.session import fresh_work_dir
 from logsift.sinks import text as sinks
 from logsift.sources.text_files import read_lines
 
@@ -57,29 +58,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _observed(spark: SparkSession, observation: Observation, written: str) -> dict:
-    """Metrics observed while writing ``written``.
-
-    When the input held no rows no task runs and nothing is observed; that is
-    only accepted after checking that the written output is indeed empty.
-    """
-    try:
-        return dict(observation.get)
-    except Exception:
-        if spark.read.text(written).limit(1).count() == 0:
-            return {}
-        raise
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for outputs that share it."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def search_summary_job(
-    spark: SparkSession, input_path: str, output_path: str, shards: int = 1
+    spark: SparkSession, input_path: str, output_path: str, shards: int
 ) -> SummaryTotals:
     """Per-user output, report and totals of a search log directory.
 
-    The log is scanned once.  Per-user searches and clicks are aggregated and
-    written as the per-user output (every valid key with 0, in ``shards``
-    sorted shards under ``users``); the three totals are observed on that same
-    pass.  The report is written under ``report`` only after the per-user
+    The log is scanned once, into searches and clicks per user.  The per-user
+    output (every valid key with 0, in ``shards`` sorted shards under
+    ``users``) and the three totals both come from that table.  The report is written under ``report`` only after the per-user
     output has succeeded.  An existing output folder is an error.
     """
     _require(input_path, "an input path")
@@ -88,23 +81,12 @@ def search_summary_job(
     out = output_path.rstrip("/")
     if path_exists(spark, out):
         raise FileExistsError(f"output folder {out} already exists")
-    per_user = summary.user_activity(read_lines(spark, input_path))
-    observation = Observation("summary_totals")
-    observed = per_user.observe(
-        observation,
-        F.sum("clicks").alias("total_clicks"),
-        F.sum("searches").alias("total_searches"),
-        F.count(F.lit(1)).alias("unique_users"),
-    )
+    per_user = _kept(summary.user_activity(read_lines(spark, input_path)), "user-activity")
     sinks.write_sharded(
-        observed.select("user_id", F.lit(0).alias("n")), f"{out}/users", "user_id", "n", shards=shards
-    )
-    seen = _observed(spark, observation, f"{out}/users")
-    totals = SummaryTotals(
-        int(seen.get("total_clicks") or 0),
-        int(seen.get("total_searches") or 0),
-        int(seen.get("unique_users") or 0),
+        per_user.select("user_id", F.lit(0).alias("n")), f"{out}/users", "user_id", "n", shards=shards
     )
+    clicks, searches, users = per_user.agg(F.sum("clicks"), F.sum("searches"), F.count("*")).first()
+    totals = SummaryTotals(clicks or 0, searches or 0, users)
     row = spark.createDataFrame(
         [(totals.total_clicks, totals.total_searches, totals.unique_users)],
         "total_clicks BIGINT, total_searches BIGINT, unique_users BIGINT",
@@ -129,7 +111,7 @@ def line_count_job(spark: SparkSession, input_path: str, output_path: str) -> No
     sinks.write_key_values(counted.coalesce(1), output_path, "label", "n")
 
 
-def word_count_job(spark: SparkSession, input_path: str, output_path: str, shards: int = 1) -> None:
+def word_count_job(spark: SparkSession, input_path: str, output_path: str, shards: int) -> None:
     """Write ``word<TAB>n`` in at most ``shards`` files, each sorted by word."""
     _require(input_path, "an input path")
     _require(output_path, "an output path")
@@ -156,14 +138,11 @@ def word_count_filtered_job(
 
     Every skip pattern is checked first; one that does not compile stops the
     job before anything is read or written.  Returns the number of tokens
-    counted, observed on the counting pass itself.
+    counted.
     """
     _require(input_path, "an input path")
     _require(output_path, "an output path")
     patterns = _validated_patterns(spark, skip_patterns) if skip_patterns else []
-    counts = words.filtered_word_count(read_lines(spark, input_path), case_sensitive, patterns)
-    observation = Observation("input_words")
-    observed: DataFrame = counts.observe(observation, F.sum("n").alias("input_words"))
-    sinks.write_key_values(observed, output_path, "word", "n")
-    total = _observed(spark, observation, output_path).get("input_words")
-    return int(total or 0)
+    counts = _kept(words.filtered_word_count(read_lines(spark, input_path), case_sensitive, patterns), "word-counts")
+    sinks.write_key_values(counts, output_path, "word", "n")
+    return counts.agg(F.sum("n")).first()[0] or 0

@@ -55,19 +55,3 @@ def read_skip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORY_REQUESTS)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields too few partitions over all task slots.
-
-    Parquet is split at row-group boundaries, so a small table stored as one
-    or two row groups is read by one or two tasks while the rest of the
-    cluster idles through the per-line regular expressions and tokenizing
-    that follow.  Such a scan is redistributed round-robin to the default
-    parallelism.  A large input already has many more splits than slots, and
-    is left as it is, with no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df

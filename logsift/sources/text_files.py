@@ -14,20 +14,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.logline import BYTE_ORDER_MARK
-
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row ``line STRING`` per line of every visible file under ``path``."""
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.text(paths)
-    line = F.make_valid_utf8(F.col("value"))
-    # The reader drops a byte-order mark only at the very start of a split;
-    # removing one that survives keeps both cases the same.
-    line = F.when(line.startswith(BYTE_ORDER_MARK), line.substr(F.lit(2), F.lit(2**31 - 1))).otherwise(
-        line
-    )
-    return raw.select(line.alias("line"))
+    return raw.select(F.make_valid_utf8(F.col("value")).alias("line"))
 
 
 def read_patterns_file(spark: SparkSession, path: str) -> list[str]:

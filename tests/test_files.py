@@ -30,6 +30,11 @@ def test_reader_handles_line_ends_bom_gzip_and_hidden_files(spark, scratch):
     assert got == ["", "1\tx", "2\ty", "3\tz", "4\tw", "5\tv"]
 
 
+def test_reader_keeps_a_byte_order_mark_after_the_first_line(spark, scratch):
+    write_bytes(f"{scratch}/marks.tsv", "\ufeff5\tx\n\ufeff6\ty\n".encode())
+    assert [r.line for r in read_lines(spark, scratch).collect()] == ["5\tx", "\ufeff6\ty"]
+
+
 def test_reader_replaces_invalid_utf8(spark, scratch):
     write_bytes(f"{scratch}/bad.tsv", b"4\xff\n")
     assert [r.line for r in read_lines(spark, scratch).collect()] == ["4\ufffd"]
@@ -108,7 +113,7 @@ def test_summary_job_writes_users_and_report(spark, scratch):
         jobs.search_summary_job(spark, folder, f"{scratch}/s", shards=2)
     empty = f"{scratch}/empty"
     os.makedirs(empty)
-    zero = jobs.search_summary_job(spark, empty, f"{scratch}/s3")
+    zero = jobs.search_summary_job(spark, empty, f"{scratch}/s3", shards=1)
     assert (zero.total_clicks, zero.total_searches, zero.unique_users) == (0, 0, 0)
 
 
@@ -126,6 +131,8 @@ def test_word_count_jobs_and_command_line(spark, scratch):
     assert main(["word-count", folder, f"{scratch}/wc", "2"]) == 0
     assert main(["word-count-filtered", "--lower", folder, f"{scratch}/wf", "-skip", f"{scratch}/skip.txt"]) == 0
     assert main(["word-count-filtered", folder]) == 2
+    assert main(["word-count", folder, f"{scratch}/no-shards"]) == 2
+    assert main(["search-summary", folder, f"{scratch}/no-shards"]) == 2
     plain = dict(line.split("\t") for line in read_text_dir(spark, f"{scratch}/wc"))
     assert plain["red"] == "2" and plain["AnonID"] == "1"
     filtered = dict(line.split("\t") for line in read_text_dir(spark, f"{scratch}/wf"))

@@ -32,8 +32,7 @@ def test_no_python_functions(spark, data_dir, name):
 
 
 def test_single_user_history_has_no_key_shuffle(spark, data_dir):
-    history = logs.user_history(logs.log_lines(tables.read_query_log(spark, data_dir)), "7")
-    text = plan_text(history)
+    text = plan_text(catalog.search_history(spark, data_dir))
     assert "Exchange" not in text
     pushed = text.split("PushedFilters: ")[1].split("ReadSchema")[0]
     assert "Not(StringStartsWith(log_file,.))" in pushed
@@ -58,11 +57,8 @@ def test_word_count_is_one_shuffle(spark, data_dir):
     assert text.count("Exchange hashpartitioning") == 1 and "partial_count" in text
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark):
-    few = spark.range(10).coalesce(1)
-    assert tables.spread_small_input(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(10).repartition(spark.sparkContext.defaultParallelism * 4)
-    assert tables.spread_small_input(many) is many
+def test_document_frequency_is_one_shuffle(spark, data_dir):
+    assert plan_text(catalog.word_doc_frequency(spark, data_dir)).count("Exchange") == 1
 
 
 def test_summary_reads_the_log_once(spark, data_dir):
