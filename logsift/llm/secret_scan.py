@@ -28,7 +28,8 @@ KNOWN_FORMS = [
 ]
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z][A-Za-z0-9_]{5,}"
+# Ordinary words and identifiers are taken from shorter strings, so an unknown secret never counts as one.
+ORDINARY = r"\b[A-Za-z][A-Za-z0-9_]{3,14}\b"
 # Character codes 0 to 127 in pairs.
 PAIRS = 1 << 14
 SPANS = "array<struct<start:bigint,place:int,stop:bigint,kind:string>>"
@@ -69,15 +70,15 @@ def _pairs(value: Column) -> Column:
     return let(codes, lambda c: F.transform(F.slice(c, 2, F.greatest(F.size(c), F.lit(1))), lambda x, i: F.get(c, i) * 128 + x))
 
 
-def random_string_ratios(samples: DataFrame, smoothing: float = 0.5) -> Column:
-    """Log-ratios of character pairs between random strings and ordinary ones.
+def random_string_ratios(samples: DataFrame, smoothing: float = 0.2) -> Column:
+    """Log-ratios of each character after another, between random strings and ordinary ones.
 
     ``samples`` has ``value`` and ``is_random``.  Characters outside ASCII are
     left out.
     """
     pairs = samples.where(~F.col("value").rlike(r"[^\x00-\x7F]")).select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = pairs.groupBy("pair").agg(F.count_if("is_random").alias("target"), F.count_if(~F.col("is_random")).alias("other"))
-    return log_ratios(counts, PAIRS, smoothing)
+    return log_ratios(counts, PAIRS, smoothing, outcomes=128)
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     )
 
 
-def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 2.0) -> DataFrame:
     """``docs`` with ``secrets``: the spans of each text, ordered by start and then by kind.
 
     A span has start and stop (characters, stop exclusive), kind, and place,

@@ -22,15 +22,17 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x09-\x0D\x20]+"))
 
 
-def log_ratios(counts: DataFrame, size: int, smoothing: float) -> Column:
+def log_ratios(counts: DataFrame, size: int, smoothing: float, outcomes: int | None = None) -> Column:
     """How much likelier each of ``size`` events is in one set than in another.
 
     ``counts`` has the event's number and its counts in both sets, one row per
-    event at most.  The result is one constant array of log-ratios; its length
+    event at most.  With ``outcomes``, each run of so many events is a
+    distribution of its own; otherwise all events are one.  The result is one constant array of log-ratios; its length
     is fixed, so it can travel with the query however large the corpus is.
     """
     seen = np.full((2, size), smoothing)
     for event, target, other in counts.collect():
         seen[:, event] += target, other
-    target, other = np.log(seen / seen.sum(axis=1, keepdims=True))
+    split = seen.reshape(2, -1, outcomes or size)
+    target, other = np.log(split / split.sum(axis=2, keepdims=True)).reshape(2, size)
     return F.split(F.lit(",".join(f"{r:.4f}" for r in target - other)), ",").cast("array<double>")
