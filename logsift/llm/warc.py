@@ -28,6 +28,7 @@ VERSION = b"WARC/1."
 MAGIC = b"\x1f\x8b\x08"
 GZIP = 16 + zlib.MAX_WBITS
 READ_BYTES = 1 << 20
+ROWS_AT_ONCE = 100
 SPLIT_BYTES = 1 << 24
 DECODE_BYTES = 1 << 13
 IDENTICAL = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -97,8 +98,9 @@ def write_archives(
         target, root = fs.FileSystem.from_uri(folder)
         target.create_dir(root, recursive=True)
         part, out, path, size, files = TaskContext.get().partitionId(), None, "", 0, []
-        for batch in batches:
-            for row in batch.to_pylist():
+        slices = (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), ROWS_AT_ONCE))
+        for rows in slices:
+            for row in rows.to_pylist():
                 if out is None:
                     name, size = f"part-{part:05d}-{uuid.uuid4().hex}.warc.gz", 0
                     path = f"{folder.rstrip('/')}/{name}"
