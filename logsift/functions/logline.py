@@ -148,3 +148,13 @@ def query_timestamp(query_time: Column) -> Column:
     """The query time without a time zone, or null if it is malformed or no real date and time."""
     well_formed = query_time.rlike(QUERY_TIME_PATTERN) & ~query_time.startswith("0000")
     return F.when(well_formed, query_time.try_cast("timestamp_ntz"))
+
+
+def week_start(at: Column) -> Column:
+    """The Monday of the calendar week that a time without a zone falls in."""
+    return F.date_sub(F.next_day(F.to_date(at), "Mon"), 7)
+
+
+def minutes(length: float) -> Column:
+    """An interval of so many minutes."""
+    return F.make_dt_interval(secs=F.lit(length * 60).cast("decimal(18,6)"))

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from logsift.functions import logline as L
 
 
-def log_lines(query_log: DataFrame) -> DataFrame:
+def log_lines(query_log: DataFrame, *keep: str) -> DataFrame:
     """Lines of visible files as a directory reader returns them.
 
     Rows of hidden files (name starting with '_' or '.') are skipped; a
     byte-order mark is removed from line 1 and one trailing CR from any line.
-    Columns: log_file, line_no, line.
+    Columns: log_file, line_no, line, and the stored columns named in ``keep``.
     """
     return query_log.where(L.is_visible_file(F.col("log_file"))).select(
         "log_file",
         "line_no",
         L.clean_log_line(F.col("line"), F.col("line_no")).alias("line"),
+        *keep,
     )
 
 

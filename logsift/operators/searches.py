@@ -65,8 +65,8 @@ def user_sessions(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
         F.count(F.lit(1)).alias("searches"), F.count_if("is_click").alias("clicks")
     )
     in_time = Window.partitionBy("user_id").orderBy("at")
-    pause = F.timestamp_diff("SECOND", F.lag("at").over(in_time), F.col("at"))
-    starts = seconds.withColumn("starts", F.coalesce(pause > gap_minutes * 60, F.lit(True)).cast("long"))
+    pause = F.col("at") - F.lag("at").over(in_time)
+    starts = seconds.withColumn("starts", F.coalesce(pause > L.minutes(gap_minutes), F.lit(True)).cast("long"))
     numbered = starts.withColumn("session_no", F.sum("starts").over(in_time))
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("at").alias("started_at"),
@@ -76,6 +76,73 @@ def user_sessions(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
     )
 
 
+def query_refinements(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """How often one query follows another within a user's session, and for how many users.
+
+    Two neighbouring searches share a session when at most ``gap_minutes`` lie
+    between them.  Neighbours are found within each hour of a user, and then
+    between the last search of an hour and the first of the user's next one, so
+    the busiest user's searches are spread over as many tasks as they have hours.
+    """
+    if gap_minutes <= 0:
+        raise ValueError("gap_minutes must be positive")
+    search = F.struct(L.query_timestamp(F.col("query_time")).alias("at"), "query").alias("search")
+    timed = records.select("user_id", F.substring("query_time", 1, 13).alias("hour"), search)
+    timed = timed.where(F.col("search.at").isNotNull()).distinct()
+    within = F.lag("search").over(Window.partitionBy("user_id", "hour").orderBy("search"))
+    hours = timed.groupBy("user_id", "hour").agg(F.min("search").alias("search"), F.max("search").alias("last"))
+    across = F.lag("last").over(Window.partitionBy("user_id").orderBy("hour"))
+    pairs = timed.select("user_id", within.alias("before"), "search").union(
+        hours.select("user_id", across.alias("before"), "search")
+    )
+    near = F.col("search.at") - F.col("before.at") <= L.minutes(gap_minutes)
+    return (
+        pairs.where(near & (F.col("before.query") != F.col("search.query")))
+        .groupBy(F.col("before.query").alias("query"), F.col("search.query").alias("next_query"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("n_users"))
+    )
+
+
+def user_retention(records: DataFrame) -> DataFrame:
+    """Per week of first search and later week: how many of those users searched again.
+
+    Searches are reduced to one row per user and week before users are followed.
+    """
+    at = L.query_timestamp(F.col("query_time"))
+    weeks = records.select("user_id", L.week_start(at).alias("week")).where(F.col("week").isNotNull()).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    followed = weeks.select(first.alias("cohort_week"), "week")
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    users = followed.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return users.select("cohort_week", "weeks_later", size.alias("cohort_size"), "users")
+
+
+def rising_queries(records: DataFrame, k: int = 20) -> DataFrame:
+    """For each week, the ``k`` queries whose searches grew most over the week before.
+
+    Every weekly count is also entered as next week's comparison, so one
+    grouping brings both numbers together.  The first week has no comparison.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    at = L.query_timestamp(F.col("query_time"))
+    weekly = records.select("query", L.week_start(at).alias("week")).where(F.col("week").isNotNull())
+    counts = weekly.groupBy("week", "query").agg(F.count(F.lit(1)).alias("n"))
+    entries = F.array(
+        F.struct("week", "n", F.lit(0).cast("bigint").alias("n_before")),
+        F.struct(F.date_add("week", 7).alias("week"), F.lit(0).cast("bigint").alias("n"), F.col("n").alias("n_before")),
+    )
+    compared = counts.select("query", F.inline(entries)).groupBy("week", "query").agg(
+        F.sum("n").alias("n"), F.sum("n_before").alias("n_before")
+    )
+    most = Window.partitionBy("week").orderBy((F.col("n") - F.col("n_before")).desc(), "query")
+    top = compared.where("n > n_before").withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+    # Every query of the first week grew from nothing, so that week is always in ``top``.
+    first = F.min("week").over(Window.partitionBy(F.lit(0)))
+    return top.withColumn("first", first).where("week > first").select("week", "rank", "query", "n", "n_before")
+
+
 def users_per_query(records: DataFrame) -> DataFrame:
     """Per query text: distinct users who issued it and how many times."""
     return _queries(records).groupBy("query").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import text as T
+from logsift.operators.joins import salted_join
 
 
 def words(lines: DataFrame, line_col: str = "line", word_col: str = "word") -> DataFrame:
@@ -80,6 +81,27 @@ def word_doc_frequency(corpus: DataFrame) -> DataFrame:
     return marked.groupBy("word").agg(F.count_if("first").alias("df"), F.count("*").alias("n"))
 
 
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document with the highest score, n * ln(documents / df).
+
+    ``lines`` has doc_id and line.  n counts a word in its document, df the
+    documents that hold it.  Equal scores are ranked by word.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    tokens = lines.select("doc_id", F.explode(T.tokens(F.col("line"))).alias("word"))
+    counts = count_by(tokens, "doc_id", "word")
+    held = lines.where(F.size(T.tokens(F.col("line"))) > 0)
+    documents = held.agg(F.count_distinct("doc_id")).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = salted_join(counts, spread, "word", ["doc_id"]).withColumn(
+        "score", F.round(F.col("n") * F.ln(documents / F.col("df")), 6)
+    )
+    best = Window.partitionBy("doc_id").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("doc_id", "rank", "word", "n", "df", "score")
+
+
 def word_count_per_source(corpus: DataFrame) -> DataFrame:
     """Occurrences of each token per source feed; a null source is its own group."""
     return count_by(doc_words(corpus).select("source", "word"), "source", "word")

@@ -7,13 +7,17 @@ keyword arguments with the documented defaults.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
 from logsift.incremental import jobs as incremental
-from logsift.operators import approx, logs, requests, searches, summary, words
+from logsift.operators import approx, deliveries, logs, release, requests, searches, summary, words
 from logsift.session import fresh_work_dir
+from logsift.sinks import histories
+from logsift.sinks.requests import read_request_histories, write_request_histories
 from logsift.sources import tables
 
 # The user whose history the single-user job extracts by default: the
@@ -44,6 +48,13 @@ def _skip_patterns(spark: SparkSession, data_dir: str, list_name: str | None) ->
     return words.resolve_skip_list(tables.read_skip_lists(spark, data_dir), list_name)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new table in the shared folder, and read from there."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Log lines, keys and records ------------------------------------------------
 
 
@@ -64,13 +75,32 @@ def split_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid line as a structured search record with a click flag."""
-    return _records(spark, data_dir)
+    """Every valid line as a structured search record with a click flag, written as a table."""
+    return _written(_records(spark, data_dir), "records")
 
 
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line whose user key is not a plain number, with the reason."""
-    return logs.invalid_lines(_lines(spark, data_dir))
+    """Every line whose user key is not a plain number, with the reason, written as a table."""
+    return _written(logs.invalid_lines(_lines(spark, data_dir)), "quarantine")
+
+
+def log_release(spark: SparkSession, data_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Records of queries that at least k users typed, under pseudonyms, written as a table.
+
+    Without a ``secret`` each run draws a new one, so pseudonyms of two runs
+    cannot be linked.
+    """
+    return _written(release.log_release(_records(spark, data_dir), secret or secrets.token_hex(32), k), "release")
+
+
+def resent_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier file's lines under another name."""
+    return deliveries.resent_log_files(tables.read_query_log(spark, data_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the search its line arrives."""
+    return deliveries.arrival_delay_profile(tables.read_query_log(spark, data_dir))
 
 
 def log_file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +243,21 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -
     return searches.user_sessions(_records(spark, data_dir), gap_minutes)
 
 
+def query_refinements(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Which query follows which within a session, and how often."""
+    return searches.query_refinements(_records(spark, data_dir), gap_minutes)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first search: how many users search again in later weeks."""
+    return searches.user_retention(_records(spark, data_dir))
+
+
+def rising_queries(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per week, the k queries that grew most over the week before."""
+    return searches.rising_queries(_records(spark, data_dir), k)
+
+
 def users_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query text: distinct users and searches."""
     return searches.users_per_query(_records(spark, data_dir))
@@ -243,6 +288,13 @@ def user_histories_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's history written to an output of its own; returns all written rows."""
+    path = fresh_work_dir(spark, "request-histories")
+    write_request_histories(user_histories_requested(spark, data_dir), path)
+    return read_request_histories(spark, path)
+
+
 def history_request_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: how many history rows its user has."""
     return requests.history_request_sizes(
@@ -256,8 +308,10 @@ def unmatched_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_all_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histories of every valid user: (user_id, record)."""
-    return logs.all_histories(_lines(spark, data_dir))
+    """Histories of every valid user, written so that one user can be read alone."""
+    path = fresh_work_dir(spark, "histories")
+    histories.write_user_histories(logs.all_histories_located(_lines(spark, data_dir)), path)
+    return histories.read_histories(spark, path)
 
 
 # Corpus ---------------------------------------------------------------------
@@ -309,6 +363,13 @@ def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_doc_frequency(_corpus(spark, data_dir))
 
 
+def document_keywords(
+    spark: SparkSession, data_dir: str, k: int = 10, case_sensitive: bool = True, list_name: str | None = None
+) -> DataFrame:
+    """The k words that best characterise each document."""
+    return words.document_keywords(clean_corpus_lines(spark, data_dir, case_sensitive, list_name), k)
+
+
 def effective_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skip list as the ordered, de-duplicated patterns it applies."""
     return words.effective_skip_patterns(tables.read_skip_lists(spark, data_dir))
