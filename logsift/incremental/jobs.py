@@ -1,19 +1,20 @@
 """Incremental versions of the log jobs, kept current as log files land.
 
 Each job keeps its outputs and a ``FileLedger`` in one state folder.  Keyed
-counts are stored as snapshots, one per batch: a batch merges its own counts
-(aggregated first, so a busy key adds one row) into the previous snapshot and
-writes the result as the next one.  Readers take the snapshot of the last
-committed batch.  Appended outputs (records, quarantine, histories) are written
-per batch and read through the ledger's committed batches.
+counts are kept in a ``CountTable``: a batch adds its own counts, aggregated
+first, so a busy key adds one row.  Appended outputs (records, quarantine,
+histories) are written per batch and read up to the last committed batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.incremental.ledger import FileLedger, write_batch
+from logsift.incremental.counts import CountTable
+from logsift.incremental.ledger import MAX_FILES, FileLedger, write_batch
 from logsift.operators import logs, summary, words
 from logsift.sinks import histories
 from logsift.sinks.text import key_value_lines
@@ -27,18 +28,24 @@ REPORT = "report"
 USERS_OUTPUT = "users"
 
 
-def merge_counts(previous: DataFrame | None, delta: DataFrame, key: str, *values: str) -> DataFrame:
-    """Add ``delta`` counts to ``previous`` by key: an upsert of summed counts."""
-    stacked = delta if previous is None else previous.unionByName(delta)
-    return stacked.groupBy(key).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+RECORD_COLUMNS = (
+    "log_file STRING, line_no BIGINT, user_id STRING, query STRING, query_time STRING, "
+    "item_rank STRING, click_url STRING, n_fields INT, is_click BOOLEAN"
+)
+QUARANTINE_COLUMNS = "log_file STRING, line_no BIGINT, line STRING, reason STRING"
+HISTORY_COLUMNS = "user_id STRING, record STRING, buckets INT, user_bucket INT"
 
 
-def _store_counts(ledger: FileLedger, name: str, delta: DataFrame, batch_id: int, key: str, *values: str):
-    path = f"{ledger.state_dir}/{name}"
-    previous = ledger.snapshot_before(path, batch_id)
-    merged = merge_counts(previous, delta, key, *values)
-    write_batch(merged, path, batch_id)
-    return path
+def _keep_counts(
+    spark: SparkSession, query_log: DataFrame, log_files: DataFrame, state_dir: str, max_files: int,
+    table: CountTable, count: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, int]:
+    """Add the counts of all new files to ``table``; returns the current counts and the number of batches."""
+    ledger = FileLedger(spark, state_dir)
+    ledger.run_all(query_log, log_files, lambda lines, k: table.add(count(logs.log_lines(lines)), k), max_files)
+    last = ledger.last_committed()
+    batches = 0 if last is None else last + 1
+    return table.current(spark, batches), batches
 
 
 def ingest_log_files(
@@ -46,7 +53,7 @@ def ingest_log_files(
     query_log: DataFrame,
     log_files: DataFrame,
     state_dir: str,
-    max_files: int = 10,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Land new files into a records table and a quarantine table, once each.
 
@@ -60,11 +67,11 @@ def ingest_log_files(
         write_batch(logs.invalid_lines(cleaned), f"{state_dir}/{QUARANTINE}", batch_id)
 
     ledger.run_all(query_log, log_files, process, max_files)
-    return ledger.committed(f"{state_dir}/{RECORDS}").drop("batch_id")
+    return ledger.committed(f"{state_dir}/{RECORDS}", RECORD_COLUMNS)
 
 
 def committed_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    return FileLedger(spark, state_dir).committed(f"{state_dir}/{QUARANTINE}").drop("batch_id")
+    return FileLedger(spark, state_dir).committed(f"{state_dir}/{QUARANTINE}", QUARANTINE_COLUMNS)
 
 
 def search_summary_incremental(
@@ -72,35 +79,37 @@ def search_summary_incremental(
     query_log: DataFrame,
     log_files: DataFrame,
     state_dir: str,
-    max_files: int = 10,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep per-user searches and clicks current; return the summary totals row.
 
-    After each batch the per-user output (every user with 0) and the text
-    report are rewritten for that batch from the new per-user snapshot.
+    Each run ends by writing the per-user output (every user with 0) and the
+    text report; ``latest_summary_output`` reads the newest of them.
     """
-    ledger = FileLedger(spark, state_dir)
-    counts_path = f"{state_dir}/{USER_COUNTS}"
+    table = CountTable(f"{state_dir}/{USER_COUNTS}", "user_id", ("searches", "clicks"))
+    current, batches = _keep_counts(
+        spark, query_log, log_files, state_dir, max_files, table, summary.user_activity
+    )
+    totals = totals_of_users(current)
+    users = key_value_lines(current.select("user_id", F.lit(0).alias("n")), "user_id", "n")
+    write_batch(users, f"{state_dir}/{USERS_OUTPUT}", batches, fmt="text")
+    report = summary.summary_report_text(totals).withColumnRenamed("report", "line")
+    write_batch(report.coalesce(1), f"{state_dir}/{REPORT}", batches, fmt="text")
+    return totals
 
-    def process(lines: DataFrame, batch_id: int) -> None:
-        delta = summary.user_activity(logs.log_lines(lines))
-        _store_counts(ledger, USER_COUNTS, delta, batch_id, "user_id", "searches", "clicks")
-        current = ledger.snapshot_before(counts_path, batch_id + 1)
-        if current is None:
-            return
-        users = key_value_lines(current.select("user_id", F.lit(0).alias("n")), "user_id", "n")
-        write_batch(users, f"{state_dir}/{USERS_OUTPUT}", batch_id, fmt="text")
-        report = summary.summary_report_text(_totals(current)).withColumnRenamed("report", "line")
-        write_batch(report.coalesce(1), f"{state_dir}/{REPORT}", batch_id, fmt="text")
 
-    ledger.run_all(query_log, log_files, process, max_files)
-    current = ledger.latest_snapshot(counts_path)
-    if current is None:
-        current = spark.createDataFrame([], "user_id STRING, searches BIGINT, clicks BIGINT")
-    return _totals(current)
+def latest_summary_output(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """The newest per-user output or report (``name``: USERS_OUTPUT or REPORT) as text lines.
+
+    Outputs are numbered by the batches they cover and each is complete.
+    """
+    every = spark.read.schema("value STRING, batch_id INT").text(f"{state_dir}/{name}")
+    last = FileLedger(spark, state_dir).last_committed()
+    return every.where(F.col("batch_id") == (0 if last is None else last + 1)).select("value")
 
 
-def _totals(per_user: DataFrame) -> DataFrame:
+def totals_of_users(per_user: DataFrame) -> DataFrame:
+    """The summary totals row of a table of searches and clicks per user."""
     return per_user.agg(
         F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("total_clicks"),
         F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("total_searches"),
@@ -113,18 +122,11 @@ def searches_per_user_incremental(
     query_log: DataFrame,
     log_files: DataFrame,
     state_dir: str,
-    max_files: int = 10,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep lines per valid user current; return the stored (user_id, n) table."""
-    ledger = FileLedger(spark, state_dir)
-
-    def process(lines: DataFrame, batch_id: int) -> None:
-        delta = summary.searches_per_user(logs.log_lines(lines))
-        _store_counts(ledger, USER_COUNTS, delta, batch_id, "user_id", "n")
-
-    ledger.run_all(query_log, log_files, process, max_files)
-    current = ledger.latest_snapshot(f"{state_dir}/{USER_COUNTS}")
-    return current if current is not None else spark.createDataFrame([], "user_id STRING, n BIGINT")
+    table = CountTable(f"{state_dir}/{USER_COUNTS}", "user_id", ("n",))
+    return _keep_counts(spark, query_log, log_files, state_dir, max_files, table, summary.searches_per_user)[0]
 
 
 def word_count_incremental(
@@ -132,18 +134,11 @@ def word_count_incremental(
     query_log: DataFrame,
     log_files: DataFrame,
     state_dir: str,
-    max_files: int = 10,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep the log word count current; return the stored (word, n) table."""
-    ledger = FileLedger(spark, state_dir)
-
-    def process(lines: DataFrame, batch_id: int) -> None:
-        delta = words.word_count(logs.log_lines(lines))
-        _store_counts(ledger, WORD_COUNTS, delta, batch_id, "word", "n")
-
-    ledger.run_all(query_log, log_files, process, max_files)
-    current = ledger.latest_snapshot(f"{state_dir}/{WORD_COUNTS}")
-    return current if current is not None else spark.createDataFrame([], "word STRING, n BIGINT")
+    table = CountTable(f"{state_dir}/{WORD_COUNTS}", "word", ("n",))
+    return _keep_counts(spark, query_log, log_files, state_dir, max_files, table, words.word_count)[0]
 
 
 def history_incremental_export(
@@ -151,7 +146,7 @@ def history_incremental_export(
     query_log: DataFrame,
     log_files: DataFrame,
     state_dir: str,
-    max_files: int = 10,
+    max_files: int = MAX_FILES,
     buckets: int = histories.HISTORY_BUCKETS,
 ) -> DataFrame:
     """Append each new file's valid histories to a store partitioned by user; return it.
@@ -165,22 +160,13 @@ def history_incremental_export(
 
     def process(lines: DataFrame, batch_id: int) -> None:
         rows = logs.all_histories_located(logs.log_lines(lines))
-        write_batch(histories.bucketed_by_user(rows, buckets), path, batch_id, "user_bucket")
+        write_batch(histories.bucketed_by_user(rows, buckets), path, batch_id, *histories.BUCKET_COLUMNS)
 
     ledger.run_all(query_log, log_files, process, max_files)
-    try:
-        schema = "user_id STRING, record STRING, batch_id INT, user_bucket INT"
-        return ledger.committed(path, schema).select("user_id", "record")
-    except FileNotFoundError:
-        return spark.createDataFrame([], "user_id STRING, record STRING")
+    return ledger.committed(path, HISTORY_COLUMNS).select("user_id", "record")
 
 
 def read_stored_history(spark: SparkSession, state_dir: str, user_id: str) -> DataFrame:
     """One user's rows of the incremental history store, from committed batches."""
-    ledger = FileLedger(spark, state_dir)
-    schema = "user_id STRING, record STRING, batch_id INT, user_bucket INT"
-    store = ledger.committed(f"{state_dir}/{HISTORIES}", schema)
-    wanted = (F.col("user_bucket") == histories.user_bucket(F.lit(user_id))) & (
-        F.col("user_id") == F.lit(user_id)
-    )
-    return store.where(wanted).select("user_id", "record")
+    store = FileLedger(spark, state_dir).committed(f"{state_dir}/{HISTORIES}", HISTORY_COLUMNS)
+    return histories.rows_of_user(store, user_id)

@@ -30,7 +30,9 @@ from logsift.functions.logline import is_visible_file
 
 BatchFunction = Callable[[DataFrame, int], None]
 
-_FILES_SCHEMA = "batch_id INT, log_file STRING, arrived_at TIMESTAMP_NTZ"
+# Files one batch takes at most; their names travel with its plan.
+MAX_FILES = 500
+_FILES_SCHEMA = "log_file STRING, arrived_at TIMESTAMP_NTZ, batch_id INT"
 
 
 def write_batch(
@@ -47,22 +49,19 @@ def write_batch(
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read an output written with ``write_batch``, with ``batch_id`` as an integer.
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an output written with ``write_batch``; no rows if nothing was written yet.
 
-    With a ``schema`` (partition columns included) every column keeps the
-    stated type whatever the session's partition type inference does, so a
-    user key such as '007' stays text.  Without one, ``batch_id`` is cast.
+    ``schema`` includes the partition columns, so a user key such as '007' stays
+    text.  Only a missing path counts as empty: state that exists and cannot be
+    read stops the job.
     """
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path).withColumn("batch_id", F.col("batch_id").cast("int"))
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return read_batches(spark, path, schema)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 @dataclass
@@ -79,15 +78,10 @@ class FileLedger:
         return f"{self.state_dir}/ledger_commits"
 
     def commits(self) -> DataFrame:
-        found = _read_or_none(self.spark, self.commits_path)
-        return found if found is not None else self.spark.createDataFrame([], _FILES_SCHEMA)
+        return read_batches(self.spark, self.commits_path, _FILES_SCHEMA)
 
     def plans(self) -> DataFrame:
-        found = _read_or_none(self.spark, self.plans_path)
-        return found if found is not None else self.spark.createDataFrame([], _FILES_SCHEMA)
-
-    def committed_batches(self) -> DataFrame:
-        return self.commits().select("batch_id").distinct()
+        return read_batches(self.spark, self.plans_path, _FILES_SCHEMA)
 
     def last_committed(self) -> int | None:
         row = self.commits().agg(F.max("batch_id").alias("k")).collect()[0]
@@ -114,7 +108,7 @@ class FileLedger:
         last = self.last_committed()
         batch_id = 0 if last is None else last + 1
         plan = self.spark.createDataFrame(
-            [(batch_id, r.log_file, r.arrived_at) for r in chosen], _FILES_SCHEMA
+            [(r.log_file, r.arrived_at, batch_id) for r in chosen], _FILES_SCHEMA
         )
         write_batch(plan.drop("batch_id"), self.plans_path, batch_id)
         return batch_id, [r.log_file for r in chosen]
@@ -124,7 +118,7 @@ class FileLedger:
         query_log: DataFrame,
         log_files: DataFrame,
         process: BatchFunction,
-        max_files: int = 10,
+        max_files: int = MAX_FILES,
     ) -> int:
         """Process one batch of files; returns how many files it took (0 when done)."""
         if max_files < 1:
@@ -133,15 +127,10 @@ class FileLedger:
         if plan is None:
             return 0
         batch_id, files = plan
-        batch_files = self.spark.createDataFrame([(f,) for f in files], "log_file STRING")
-        lines = query_log.join(F.broadcast(batch_files), "log_file", "left_semi").where(
-            is_visible_file(F.col("log_file"))
-        )
-        process(lines, batch_id)
-        commit = log_files.select("log_file", "arrived_at").join(
-            F.broadcast(batch_files), "log_file", "left_semi"
-        )
-        write_batch(commit, self.commits_path, batch_id)
+        # File names as literals reach the scan, which skips the row groups of other files.
+        of_batch = F.col("log_file").isin(files)
+        process(query_log.where(of_batch & is_visible_file(F.col("log_file"))), batch_id)
+        write_batch(log_files.where(of_batch).select("log_file", "arrived_at"), self.commits_path, batch_id)
         return len(files)
 
     def run_all(
@@ -149,7 +138,7 @@ class FileLedger:
         query_log: DataFrame,
         log_files: DataFrame,
         process: BatchFunction,
-        max_files: int = 10,
+        max_files: int = MAX_FILES,
     ) -> int:
         """Run batches until every landed file is processed; returns the batch count."""
         batches = 0
@@ -157,32 +146,12 @@ class FileLedger:
             batches += 1
         return batches
 
-    def committed(self, path: str, schema: str | None = None) -> DataFrame:
-        """Rows of an output written with ``write_batch`` that belong to committed batches."""
-        found = _read_or_none(self.spark, path, schema)
-        if found is None:
-            raise FileNotFoundError(f"no output at {path}")
-        return found.join(F.broadcast(self.committed_batches()), "batch_id", "left_semi")
-
-    def snapshot_before(self, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
-        """The newest snapshot of a keyed state table written by an earlier batch.
+    def committed(self, path: str, schema: str) -> DataFrame:
+        """Rows of an output written with ``write_batch`` that belong to committed batches.
 
-        Batches that changed nothing write no snapshot, so this is the newest
-        snapshot partition below ``batch_id``; every such partition belongs to
-        a committed batch, because batch K is only planned after K - 1 commits.
+        Batch K is only planned after K - 1 commits, so all batches up to the
+        last committed one are complete.
         """
-        found = _read_or_none(self.spark, path, schema)
-        if found is None:
-            return None
-        earlier = found.where(F.col("batch_id") < batch_id)
-        row = earlier.agg(F.max("batch_id").alias("k")).collect()[0]
-        if row.k is None:
-            return None
-        return found.where(F.col("batch_id") == row.k).drop("batch_id")
-
-    def latest_snapshot(self, path: str, schema: str | None = None) -> DataFrame | None:
-        """The state a keyed table holds after the last committed batch."""
         last = self.last_committed()
-        if last is None:
-            return None
-        return self.snapshot_before(path, last + 1, schema)
+        done = F.lit(False) if last is None else F.col("batch_id") <= last
+        return read_batches(self.spark, path, f"{schema}, batch_id INT").where(done).drop("batch_id")

@@ -427,10 +427,8 @@ def approx_searches_per_user_quantiles(spark: SparkSession, data_dir: str) -> Da
 # Incremental jobs -------------------------------------------------------------
 #
 # Each call runs the job from an empty state folder of its own under the
-# session's shared folder until every landed file is processed, a few files per
-# run, and returns the stored result.
-
-INCREMENTAL_FILES_PER_RUN = 4
+# session's shared folder until every landed file is processed, and returns the
+# stored result.
 
 
 def _incremental(spark: SparkSession, data_dir: str, name: str, job) -> DataFrame:
@@ -439,7 +437,6 @@ def _incremental(spark: SparkSession, data_dir: str, name: str, job) -> DataFram
         tables.read_query_log(spark, data_dir),
         tables.read_log_files(spark, data_dir),
         fresh_work_dir(spark, name),
-        INCREMENTAL_FILES_PER_RUN,
     )
 
 

@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HISTORY_BUCKETS = 64
-HISTORY_SCHEMA = "user_id STRING, record STRING, user_bucket INT"
+# The number of buckets is part of each path, so a reader always looks in the right one.
+BUCKET_COLUMNS = ["buckets", "user_bucket"]
+HISTORY_SCHEMA = "user_id STRING, record STRING, buckets INT, user_bucket INT"
 
 
-def user_bucket(user_id: Column, buckets: int = HISTORY_BUCKETS) -> Column:
+def user_bucket(user_id: Column, buckets: Column) -> Column:
     """The bucket a user's rows are stored in."""
-    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(user_id), buckets).cast("int")
 
 
 def bucketed_by_user(located: DataFrame, buckets: int = HISTORY_BUCKETS) -> DataFrame:
-    """(user_bucket, user_id, record) laid out for writing, clustered by user.
+    """(buckets, user_bucket, user_id, record) laid out for writing, clustered by user.
 
     Rows are range-partitioned on (bucket, user, file, line): every writer task
     holds a contiguous run of buckets and users, so it writes few files, and a
@@ -31,16 +33,17 @@ def bucketed_by_user(located: DataFrame, buckets: int = HISTORY_BUCKETS) -> Data
     """
     order = ["user_bucket", "user_id", "log_file", "line_no"]
     return (
-        located.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets))
+        located.withColumn("buckets", F.lit(buckets))
+        .withColumn("user_bucket", user_bucket(F.col("user_id"), F.lit(buckets)))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("user_bucket", "user_id", "record")
+        .select(*BUCKET_COLUMNS, "user_id", "record")
     )
 
 
 def write_user_histories(located: DataFrame, path: str, buckets: int = HISTORY_BUCKETS) -> None:
     """Write (user_id, record) from rows that also carry log_file and line_no."""
-    bucketed_by_user(located, buckets).write.mode("errorifexists").partitionBy("user_bucket").parquet(path)
+    bucketed_by_user(located, buckets).write.mode("errorifexists").partitionBy(*BUCKET_COLUMNS).parquet(path)
 
 
 def read_histories(spark: SparkSession, path: str) -> DataFrame:
@@ -48,12 +51,13 @@ def read_histories(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("user_id", "record")
 
 
-def read_user_history(
-    spark: SparkSession, path: str, user_id: str, buckets: int = HISTORY_BUCKETS
-) -> DataFrame:
+def rows_of_user(store: DataFrame, user_id: str) -> DataFrame:
+    """One user's rows; the bucket filter keeps the scan to that user's folders."""
+    bucket = user_bucket(F.lit(user_id), F.col("buckets"))
+    wanted = (F.col("user_bucket") == bucket) & (F.col("user_id") == F.lit(user_id))
+    return store.where(wanted).select("user_id", "record")
+
+
+def read_user_history(spark: SparkSession, path: str, user_id: str) -> DataFrame:
     """One user's rows of an export; only that user's bucket is read."""
-    export = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    wanted = (F.col("user_bucket") == user_bucket(F.lit(user_id), buckets)) & (
-        F.col("user_id") == F.lit(user_id)
-    )
-    return export.where(wanted).select("user_id", "record")
+    return rows_of_user(spark.read.schema(HISTORY_SCHEMA).parquet(path), user_id)

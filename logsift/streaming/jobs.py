@@ -1,53 +1,56 @@
 """Structured Streaming versions of the log and corpus jobs.
 
 Sources are folders where files land: the search log as Parquet files of
-(log_file, line_no, line, arrived_at), one or more per delivered log file, and
-the corpus as Parquet files of documents.  Files are taken oldest first, a few
-per micro-batch.  Lines are cleaned and hidden log files skipped exactly as in
-the batch jobs, through the same operators.
+(log_file, line_no, line, arrived_at), and the corpus as Parquet files of
+documents.  Files are taken oldest first.  Lines are cleaned and hidden log
+files skipped exactly as in the batch jobs, through the same operators.
 
 Sinks keep every job restartable without loss or double counting:
 
-- Running counts are streaming aggregations in update mode.  Each micro-batch
-  writes its changed rows to ``changes/batch_id=K`` with dynamic partition
-  overwrite, so a micro-batch that Spark replays after a failure replaces its
-  own earlier attempt.  The current table is the newest row per key.
+- Running counts are aggregated per micro-batch and added to a ``CountTable``.
+  A micro-batch that Spark replays after a failure replaces its own part.
 - Append-only outputs use the file sink, whose commit log makes each
   micro-batch's files visible exactly once.
 - Per-window outputs close windows with a watermark on query time and emit
   each window once, in append mode.
-
-Aggregation state lives in the state store under the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import logline as L
-from logsift.incremental.ledger import read_batches, write_batch
+from logsift.incremental.counts import CountTable
+from logsift.incremental.jobs import totals_of_users
 from logsift.operators import logs, summary, words
 from logsift.sources.tables import QUERY_LOG_SCHEMA, TEXT_CORPUS_SCHEMA
 
-LABEL = summary.LINE_COUNT_LABEL
-QUERY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+log = logging.getLogger(__name__)
+
+# Landed files one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
 # Sources --------------------------------------------------------------------
 
 
-def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stored_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Rows of the search log as they land."""
+    reader = spark.readStream.schema(QUERY_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Cleaned lines of visible log files as they land: (log_file, line_no, line)."""
-    raw = (
-        spark.readStream.schema(QUERY_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
-    return logs.log_lines(raw)
+    return logs.log_lines(stored_line_stream(spark, landing_dir, files_per_batch))
 
 
-def corpus_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def corpus_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Corpus documents as they land."""
     return (
         spark.readStream.schema(TEXT_CORPUS_SCHEMA)
@@ -59,49 +62,31 @@ def corpus_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 # Sinks ----------------------------------------------------------------------
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
-def run_changelog(stream: DataFrame, state_dir: str) -> str:
-    """Run an update-mode aggregation into a per-batch changelog; returns its path."""
-    changes = f"{state_dir}/changes"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
-
-    _run(stream.writeStream.outputMode("update").foreachBatch(store), f"{state_dir}/checkpoint")
-    return changes
-
-
-def latest_rows(
-    spark: SparkSession, changes: str, keys: list[str], values: list[str], upto: int | None = None
-) -> DataFrame:
-    """The newest value of every key in a changelog, optionally as of batch ``upto``."""
-    log = read_batches(spark, changes)
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-
-
-def _read_changelog(
-    spark: SparkSession, changes: str, keys: list[str], values: list[str], schema: str
+def run_counts(
+    stream: DataFrame, state_dir: str, count: Callable[[DataFrame], DataFrame], key: str, *values: str
 ) -> DataFrame:
-    try:
-        return latest_rows(spark, changes, keys, values)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """Add the counts of every micro-batch to a stored table; returns the current counts."""
+    table = CountTable(f"{state_dir}/counts", key, values)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.add(count(batch), batch_id))
+    _run(writer, f"{state_dir}/checkpoint")
+    return table.current(stream.sparkSession)
 
 
 def run_append(stream: DataFrame, state_dir: str) -> str:
     """Run an append-only stream into a Parquet file sink; returns the output path."""
     out = f"{state_dir}/output"
-    _run(stream.writeStream.outputMode("append").format("parquet").option("path", out), f"{state_dir}/checkpoint")
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", out)
+    query = _run(writer, f"{state_dir}/checkpoint")
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        log.warning("%d counts of users in windows that had already closed were dropped from %s", late, out)
     return out
 
 
@@ -112,103 +97,55 @@ def _read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
 # Running counts ---------------------------------------------------------------
 
 
-def stream_word_count(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Running token frequencies of the log lines received so far."""
-    counts = words.word_count(log_line_stream(spark, landing_dir, files_per_batch))
-    changes = run_changelog(counts, state_dir)
-    return _read_changelog(spark, changes, ["word"], ["n"], "word STRING, n BIGINT")
+    lines = log_line_stream(spark, landing_dir, files_per_batch)
+    return run_counts(lines, state_dir, words.word_count, "word", "n")
 
 
 def stream_searches_per_user(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Running lines per valid user key."""
-    counts = summary.searches_per_user(log_line_stream(spark, landing_dir, files_per_batch))
-    changes = run_changelog(counts, state_dir)
-    return _read_changelog(spark, changes, ["user_id"], ["n"], "user_id STRING, n BIGINT")
+    lines = log_line_stream(spark, landing_dir, files_per_batch)
+    return run_counts(lines, state_dir, summary.searches_per_user, "user_id", "n")
 
 
 def stream_non_com_search_count(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Running count of lines without a .com-like address; no row while it is 0."""
-    lines = summary.non_com_lines(log_line_stream(spark, landing_dir, files_per_batch))
-    counts = lines.groupBy(F.lit(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    changes = run_changelog(counts, state_dir)
-    return _read_changelog(spark, changes, ["label"], ["n"], "label STRING, n BIGINT")
+    """Running count of lines without a .com-like address."""
+    lines = log_line_stream(spark, landing_dir, files_per_batch)
+    return run_counts(lines, state_dir, summary.non_com_search_count, "label", "n")
 
 
 def stream_corpus_word_count(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Running token frequencies of the corpus documents received so far."""
-    lines = words.corpus_lines(corpus_stream(spark, landing_dir, files_per_batch))
-    changes = run_changelog(words.word_count(lines), state_dir)
-    return _read_changelog(spark, changes, ["word"], ["n"], "word STRING, n BIGINT")
-
-
-def running_summary(lines: DataFrame) -> DataFrame:
-    """Summary totals of a line stream as one global running aggregate.
-
-    Every valid line adds one search, and one click when it has four fields.
-    A second branch keeps each user key only the first time it is seen
-    (streaming deduplication, whose state holds the keys seen so far, spread
-    over the shuffle partitions by key) and adds one user for it.  The union
-    of the two branches is summed, so a micro-batch updates a single totals
-    row without looking at earlier batches.
-    """
-    valid = logs.with_field_count(logs.valid_only(logs.key_values(lines)))
-    searches = valid.select(
-        F.lit(1).alias("search"),
-        F.when(L.is_click(F.col("n_fields")), 1).otherwise(0).alias("click"),
-        F.lit(0).alias("new_user"),
-    )
-    first_seen = valid.select("key").dropDuplicates(["key"]).select(
-        F.lit(0).alias("search"), F.lit(0).alias("click"), F.lit(1).alias("new_user")
-    )
-    return searches.unionByName(first_seen).agg(
-        F.sum("click").cast("long").alias("total_clicks"),
-        F.sum("search").cast("long").alias("total_searches"),
-        F.sum("new_user").cast("long").alias("unique_users"),
-    )
+    docs = corpus_stream(spark, landing_dir, files_per_batch)
+    return run_counts(docs, state_dir, lambda batch: words.word_count(words.corpus_lines(batch)), "word", "n")
 
 
 def stream_search_summary(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Running summary totals; one totals row is stored after every micro-batch.
+    """Running summary totals, from searches and clicks kept per user.
 
-    Seen user keys live in the state store, so distinct users stay exact.  A
-    micro-batch with no valid lines stores nothing; the newest stored row is
-    the current total.
+    Every micro-batch is reduced to one row per user before it is stored, and
+    a returning user stays one user.
     """
-    totals = running_summary(log_line_stream(spark, landing_dir, files_per_batch))
-    totals_path = f"{state_dir}/totals"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, totals_path, batch_id)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(store), f"{state_dir}/checkpoint")
-    zero = spark.createDataFrame(
-        [(0, 0, 0)], "total_clicks BIGINT, total_searches BIGINT, unique_users BIGINT"
-    )
-    try:
-        stored = read_batches(spark, totals_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return zero
-        raise
-    last = stored.agg(F.max("batch_id").alias("k"))
-    return stored.join(last, stored["batch_id"] == last["k"]).select(
-        "total_clicks", "total_searches", "unique_users"
-    )
+    lines = log_line_stream(spark, landing_dir, files_per_batch)
+    return totals_of_users(run_counts(lines, state_dir, summary.user_activity, "user_id", "searches", "clicks"))
 
 
 # Append-only outputs ------------------------------------------------------------
 
 
 def stream_user_history(
-    spark: SparkSession, landing_dir: str, state_dir: str, user_id: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, user_id: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One user's history rows, appended as files land."""
     rows = logs.user_history(log_line_stream(spark, landing_dir, files_per_batch), user_id)
@@ -217,7 +154,7 @@ def stream_user_history(
 
 
 def stream_quarantine_invalid_lines(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Lines with an invalid user key, appended once each as files land."""
     rows = logs.invalid_lines(log_line_stream(spark, landing_dir, files_per_batch))
@@ -228,21 +165,29 @@ def stream_quarantine_invalid_lines(
 # Windows on query time ------------------------------------------------------------
 
 
-def _event_time(query_time: Column) -> Column:
-    """Query time as a timestamp; null when it is not a real time of the exact shape."""
-    return F.when(
-        query_time.rlike(L.QUERY_TIME_PATTERN), F.try_to_timestamp(query_time, F.lit(QUERY_TIME_FORMAT))
-    )
+def _as_instant(at: Column) -> Column:
+    """A time without a zone read as UTC, because watermarks need instants."""
+    return F.try_to_timestamp(F.concat(at.cast("string"), F.lit("+00:00")))
+
 
+def _without_zone(instant: Column) -> Column:
+    """The inverse of ``_as_instant``, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
 
-def _valid_timed(lines: DataFrame) -> DataFrame:
+
+def _valid_timed(query_log: DataFrame) -> DataFrame:
+    """Valid lines with a real query time that is not later than their file's arrival.
+
+    A time in the future would close every window before it.
+    """
+    lines = logs.log_lines(query_log, "arrived_at")
     kv = logs.with_field_count(logs.valid_only(logs.key_values(lines)))
-    time = F.get(L.split_fields(F.col("value")), 1)
-    return kv.select(
-        F.col("key").alias("user_id"),
-        L.is_click(F.col("n_fields")).alias("is_click"),
-        _event_time(time).alias("event_time"),
-    ).where(F.col("event_time").isNotNull())
+    at = L.query_timestamp(F.get(L.split_fields(F.col("value")), 1))
+    timed = kv.withColumn("at", at).where(F.col("at") <= F.coalesce("arrived_at", "at"))
+    return timed.select(
+        F.col("key").alias("user_id"), L.is_click(F.col("n_fields")).alias("is_click"), _as_instant(F.col("at")).alias("event_time")
+    )
 
 
 def stream_summary_per_day_watermark(
@@ -250,17 +195,17 @@ def stream_summary_per_day_watermark(
     landing_dir: str,
     state_dir: str,
     lateness: str = "3 days",
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per-day totals of valid lines, each day closed ``lateness`` after it ends.
 
     A line whose day has already closed when it arrives is dropped.  Users are
     counted per (day, user) first and the second aggregation counts those
     rows, so distinct users stay exact; both steps close with the watermark.
-    Lines without a well-formed query time have no day and are left out.
+    Lines without a real query time, or with one after their arrival, are left out.
     Columns: day, total_clicks, total_searches, unique_users.
     """
-    timed = _valid_timed(log_line_stream(spark, landing_dir, files_per_batch))
+    timed = _valid_timed(stored_line_stream(spark, landing_dir, files_per_batch))
     per_user = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("w"), "user_id")
@@ -272,7 +217,7 @@ def stream_summary_per_day_watermark(
         F.count(F.lit(1)).alias("unique_users"),
     )
     rows = per_day.select(
-        F.date_format("d.start", "yyyy-MM-dd").alias("day"),
+        F.to_date(_without_zone(F.col("d.start"))).cast("string").alias("day"),
         "total_clicks",
         "total_searches",
         "unique_users",
@@ -288,13 +233,13 @@ def stream_hourly_active_users(
     landing_dir: str,
     state_dir: str,
     lateness: str = "1 day",
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Distinct valid users per hour of query time, each hour closed by a watermark.
 
     Columns: hour_start, hour_end, active_users.
     """
-    timed = _valid_timed(log_line_stream(spark, landing_dir, files_per_batch))
+    timed = _valid_timed(stored_line_stream(spark, landing_dir, files_per_batch))
     per_user = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "user_id")
@@ -304,8 +249,8 @@ def stream_hourly_active_users(
         F.count(F.lit(1)).alias("active_users")
     )
     rows = per_hour.select(
-        F.col("h.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("h.end").cast("timestamp_ntz").alias("hour_end"),
+        _without_zone(F.col("h.start")).alias("hour_start"),
+        _without_zone(F.col("h.end")).alias("hour_end"),
         "active_users",
     )
     out = run_append(rows, state_dir)

@@ -155,7 +155,7 @@ def test_history_export_reads_back_one_user(spark, scratch):
     located = logs.all_histories_located(logs.log_lines(table))
     out = f"{scratch}/export"
     histories.write_user_histories(located, out)
-    folders = [d for d in os.listdir(out) if d.startswith("user_bucket=")]
+    folders = [d for d in os.listdir(f"{out}/buckets=64") if d.startswith("user_bucket=")]
     assert 1 <= len(folders) <= 2
     got = rows(histories.read_user_history(spark, out, "007"))
     assert got == rows(logs.user_history(logs.log_lines(table), "007"))

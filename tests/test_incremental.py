@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from helpers import log_table, rows
 from logsift.incremental import jobs
+from logsift.incremental.counts import CountTable, _parts
 from logsift.incremental.ledger import FileLedger, write_batch
 from logsift.operators import logs, summary, words
 
@@ -79,22 +81,54 @@ def test_counts_survive_a_stop_and_late_files(spark, scratch, name):
     assert rows(got) == rows(batch(logs.log_lines(query_log2)))
 
 
-def test_summary_outputs_are_rewritten_after_each_run(spark, scratch):
-    query_log, log_files = tables(spark, FILES)
-    jobs.search_summary_incremental(spark, query_log, log_files, scratch, 2)
-    report = spark.read.text(f"{scratch}/{jobs.REPORT}")
-    last = report.agg({"batch_id": "max"}).collect()[0][0]
-    text = "\n".join(r.value for r in report.where(f"batch_id = '{last}'").collect())
-    assert text.startswith("Total Clicks 3 \n \nTotal Searches  6 \n \nUnique Users   4")
+def test_summary_outputs_hold_one_copy_after_each_run(spark, scratch):
+    for files in (FILES, {**FILES, **LATE}):
+        query_log, log_files = tables(spark, files)
+        jobs.search_summary_incremental(spark, query_log, log_files, scratch, 2)
+    text = "\n".join(r.value for r in jobs.latest_summary_output(spark, scratch, jobs.REPORT).collect())
+    assert text.startswith("Total Clicks 3 \n \nTotal Searches  8 \n \nUnique Users   5")
+    users = jobs.latest_summary_output(spark, scratch, jobs.USERS_OUTPUT)
+    assert sorted(r.value for r in users.collect()) == ["007\t0", "1\t0", "2\t0", "7\t0", "9\t0"]
 
 
-def test_stored_history_reads_one_user(spark, scratch):
+@pytest.mark.parametrize("buckets", [16, 64])
+def test_stored_history_reads_one_user(spark, scratch, buckets):
     query_log, log_files = tables(spark, FILES)
-    jobs.history_incremental_export(spark, query_log, log_files, scratch, 2)
+    jobs.history_incremental_export(spark, query_log, log_files, scratch, 2, buckets)
     got = rows(jobs.read_stored_history(spark, scratch, "2"))
     assert got == rows(logs.user_history(logs.log_lines(query_log), "2"))
 
 
+def test_a_batch_reads_only_its_files(spark, scratch):
+    query_log, log_files = tables(spark, FILES)
+    query_log.write.parquet(f"{scratch}/log")
+    plans = []
+    look = lambda lines, k: plans.append(lines._jdf.queryExecution().executedPlan().toString())
+    FileLedger(spark, f"{scratch}/state").run_once(spark.read.parquet(f"{scratch}/log"), log_files, look, 1)
+    assert "PushedFilters" in plans[0] and "q-1.tsv" in plans[0].split("PushedFilters")[1]
+
+
+def test_counts_add_up_over_many_batches_in_few_parts(spark, scratch):
+    table = CountTable(f"{scratch}/counts", "word", ("n",))
+    for k in range(7):
+        delta = spark.createDataFrame([("a", 1), (f"w{k}", k)] if k != 4 else [], "word STRING, n BIGINT")
+        for _ in range(2 if k == 3 else 1):  # a repeated batch counts once
+            table.add(delta, k)
+    expect = {"a": 6} | {f"w{k}": k for k in range(7) if k != 4}
+    assert {r.word: r.n for r in table.current(spark).collect()} == expect
+    assert len(_parts(7)) == 3 and _parts(8) == [7]
+
+
+def test_unreadable_state_stops_the_job(spark, scratch):
+    table = CountTable(f"{scratch}/counts", "word", ("n",))
+    table.add(spark.createDataFrame([("a", 1)], "word STRING, n BIGINT"), 0)
+    for part in Path(f"{scratch}/counts/batch_id=0").glob("*.parquet"):
+        part.write_bytes(b"deliberately broken for the test")
+        part.with_name(f".{part.name}.crc").unlink()
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        table.add(spark.createDataFrame([("a", 1)], "word STRING, n BIGINT"), 1)
+
+
 def test_nothing_to_do_is_a_no_op(spark, scratch):
     query_log, log_files = tables(spark, FILES)
     ledger = FileLedger(spark, scratch)

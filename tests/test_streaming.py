@@ -96,9 +96,28 @@ def test_windows_close_with_the_watermark(spark, scratch):
     land(spark, landing, {"d3.tsv": ["3\ta\t2026-03-09 10:00:00"]})
     land(spark, landing, {"d4.tsv": ["5\ta\t2026-03-10 10:00:00"]})
     land(spark, landing, {"d5.tsv": ["4\tlate\t2026-03-01 12:00:00"]})
-    got = jobs.stream_summary_per_day_watermark(spark, landing, f"{scratch}/w", lateness="1 day")
+    got = jobs.stream_summary_per_day_watermark(spark, landing, f"{scratch}/w", lateness="1 day", files_per_batch=1)
     by_day = {r.day: (r.total_clicks, r.total_searches, r.unique_users) for r in got.collect()}
     assert by_day == {"2026-03-01": (1, 2, 2), "2026-03-02": (0, 1, 1)}
-    hourly = jobs.stream_hourly_active_users(spark, landing, f"{scratch}/hr", lateness="1 hour")
+    hourly = jobs.stream_hourly_active_users(spark, landing, f"{scratch}/hr", lateness="1 hour", files_per_batch=1)
     counts = {r.hour_start.strftime("%m-%d %H"): r.active_users for r in hourly.collect()}
     assert counts["03-01 10"] == 1 and counts["03-01 11"] == 1 and "03-01 12" not in counts
+
+
+def test_days_ignore_the_session_zone_and_times_in_the_future(spark, scratch):
+    landing, zone = f"{scratch}/landing", spark.conf.get("spark.sql.session.timeZone")
+    # Made-up deliveries, one with a line dated 2099.
+    for name, day, line in [
+        ("a", 3, "1\ta\t2026-03-01 02:00:00"), ("b", 4, "2\ta\t2099-01-01 00:00:00"),
+        ("c", 5, "3\ta\t2026-03-03 23:00:00"), ("d", 20, "4\ta\t2026-03-19 00:00:00"),
+    ]:
+        row = (name, 1, line, dt.datetime(2026, 3, day))
+        spark.createDataFrame([row], jobs.QUERY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = jobs.stream_summary_per_day_watermark(spark, landing, f"{scratch}/w", files_per_batch=1)
+        assert sorted(r.day for r in got.collect()) == ["2026-03-01", "2026-03-03"]
+        hours = jobs.stream_hourly_active_users(spark, landing, f"{scratch}/h", files_per_batch=1)
+        assert sorted(r.hour_start for r in hours.collect()) == [dt.datetime(2026, 3, 1, 2), dt.datetime(2026, 3, 3, 23)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
