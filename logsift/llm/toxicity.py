@@ -177,17 +177,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     return append_columns(docs, docs.columns if keep is None else keep, fields, compute)
 
 
-def document_toxicity(spark, data_dir: str, labelled_rows: int = 5000, sample_chars: int = 3000) -> DataFrame:
+def document_toxicity(spark, data_dir: str, labelled_rows: int = 5000) -> DataFrame:
     """Toxicity of every document, learned from labels of four fifths of the documents.
 
-    At most ``labelled_rows`` labelled documents are used, each with its first
-    ``sample_chars`` characters.  Scoring covers every whole text.
+    At most ``labelled_rows`` labelled documents are used.  Training and
+    scoring both see whole texts.
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     training = in_training_fold(F.col("doc_id"))
     labels = read_table(spark, data_dir, "labels").where(training & F.col("toxic").isNotNull())
     sample = F.broadcast(sample_rows(labels.select("doc_id", "toxic"), "doc_id", labelled_rows))
-    rows = docs.join(sample, "doc_id").select(F.substring("text", 1, sample_chars).alias("text"), "toxic", "doc_id")
+    rows = docs.join(sample, "doc_id").select("text", "toxic", "doc_id")
     model = train_toxicity_model([(r.text, r.toxic) for r in sorted(rows.collect(), key=lambda r: r.doc_id)])
     scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select(
