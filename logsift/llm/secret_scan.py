@@ -2,7 +2,8 @@
 
 A run of letters, digits and key characters counts as random when a character
 Markov model of random strings explains it better than one of ordinary words
-and identifiers.  Both models are trained on strings that the patterns label.
+and identifiers.  Both models are trained on strings that the patterns label,
+and strings held out of the training set how much better it must be.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.frames import read_documents, sample_rows
-from logsift.llm.text_columns import let, log_ratios
+from logsift.llm.frames import in_training_fold, read_documents, sample_rows, stored
+from logsift.llm.text_columns import constant_array, let, log_ratios
 
 # Kind, pattern, the group that holds the secret, and its least length, in the order of equal starts.
 KNOWN_FORMS = [
@@ -30,6 +31,10 @@ RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Ordinary words and identifiers are taken from shorter strings, so an unknown secret never counts as one.
 ORDINARY = r"\b[A-Za-z][A-Za-z0-9_]{3,14}\b"
+# A stretch of random parts of a run: the parts are split at slashes and equals signs, ordinary ones are blanked.
+STRETCH = r"[A-Za-z0-9+_-][A-Za-z0-9+/_=-]{18,}[A-Za-z0-9+_=-]"
+# Parts of at most this many characters are too short to tell, and belong to what surrounds them.
+TELLING = 4
 # Character codes 0 to 127 in pairs.
 PAIRS = 1 << 14
 SPANS = "array<struct<start:bigint,place:int,stop:bigint,kind:string>>"
@@ -64,10 +69,24 @@ def _spans(text: Column, kind: str, place: int, pattern: str, group: int, least:
     return let(every, lambda found: F.when(F.size(found) > 0, located(found)).otherwise(nothing))
 
 
+def _piece(text: Column, start: Column, length: Column) -> Column:
+    return F.substring(text, (start + 1).cast("int"), length.cast("int"))
+
+
 def _pairs(value: Column) -> Column:
-    """Numbers of the neighbouring characters of an ASCII string."""
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
-    return let(codes, lambda c: F.transform(F.slice(c, 2, F.greatest(F.size(c), F.lit(1))), lambda x, i: F.get(c, i) * 128 + x))
+    """Numbers of the neighbouring ASCII letters and digits of a string."""
+
+    def within(part: Column) -> Column:
+        codes = F.transform(F.split(part, ""), lambda c: F.ascii(c))
+        return let(codes, lambda c: F.transform(F.slice(c, 2, F.greatest(F.size(c), F.lit(1))), lambda x, i: F.get(c, i) * 128 + x))
+
+    return F.flatten(F.transform(F.filter(F.split(value, "[^A-Za-z0-9]+"), lambda part: part != ""), within))
+
+
+def _mean_ratio(value: Column, ratios: Column) -> Column:
+    """Mean log-ratio of a string's pairs; null if it has none."""
+    total = lambda p: F.aggregate(p, F.lit(0.0), lambda seen, pair: seen + F.get(ratios, pair))
+    return let(_pairs(value), lambda p: F.when(F.size(p) > 0, total(p) / F.size(p)))
 
 
 def random_string_ratios(samples: DataFrame, smoothing: float = 0.2) -> Column:
@@ -96,27 +115,49 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     )
 
 
-def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 2.0) -> DataFrame:
+def _random_spans(text: Column, run: Column, ratios: Column, min_ratio: float) -> Column:
+    """Spans of a run that look random: stretches of its parts, or else the whole run.
+
+    A key behind a path is found without the path, and a key that has slashes
+    of its own is found whole.
+    """
+    random = lambda value: F.coalesce(_mean_ratio(value, ratios) >= min_ratio, F.lit(False))
+
+    def found(value: Column) -> Column:
+        parts = F.transform(
+            F.split(value, "(?<=[/=])"),
+            lambda part: F.when((F.char_length(part) <= TELLING) | random(part), part).otherwise(F.repeat(F.lit(" "), F.char_length(part))),
+        )
+        stretches = let(F.array_join(parts, ""), lambda left: F.filter(
+            _spans(left, RANDOM, len(KNOWN_FORMS), STRETCH, 0, 20),
+            lambda s: random(_piece(left, s["start"], s["stop"] - s["start"])),
+        ))
+        moved = lambda s: F.struct(
+            (s["start"] + run["start"]).alias("start"), s["place"].alias("place"), (s["stop"] + run["start"]).alias("stop"), s["kind"].alias("kind")
+        )
+        whole = F.when(random(value), F.array(run)).otherwise(F.array().cast(SPANS))
+        return let(stretches, lambda s: F.when(F.size(s) > 0, F.transform(s, moved)).otherwise(whole))
+
+    return let(_piece(text, run["start"], run["stop"] - run["start"]), found)
+
+
+def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 0.0) -> DataFrame:
     """``docs`` with ``secrets``: the spans of each text, ordered by start and then by kind.
 
     A span has start and stop (characters, stop exclusive), kind, and place,
-    the kind's rank among equal starts.  A ``random`` span is a run of at least
-    20 characters whose mean log-ratio is ``min_ratio`` or more and which
-    touches no span of a known form.  A null text has none.  A column called
-    ``secrets`` is replaced.
+    the kind's rank among equal starts.  A ``random`` span has at least 20
+    characters whose mean log-ratio is ``min_ratio`` or more, and lies in a run
+    that touches no span of a known form.  A null text has none.  A column
+    called ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*[_spans(text, kind, i, *form) for i, (kind, *form) in enumerate(KNOWN_FORMS)])
     runs = _spans(text, RANDOM, len(KNOWN_FORMS), CANDIDATE, 0, 20)
 
-    def looks_random(span: Column) -> Column:
-        value = F.substring(text, (span["start"] + 1).cast("int"), (span["stop"] - span["start"]).cast("int"))
-        total = lambda p: F.aggregate(p, F.lit(0.0), lambda seen, pair: seen + F.get(ratios, pair))
-        return let(_pairs(value), lambda p: total(p) / F.size(p)) >= min_ratio
-
     def with_random(spans: Column) -> Column:
         apart = lambda r: ~F.exists(spans, lambda s: (s["start"] < r["stop"]) & (r["start"] < s["stop"]))
-        return F.sort_array(F.concat(spans, F.filter(runs, lambda r: apart(r) & looks_random(r))))
+        random = F.transform(F.filter(runs, apart), lambda r: _random_spans(text, r, ratios, min_ratio))
+        return F.sort_array(F.concat(spans, F.flatten(random)))
 
     return docs.withColumn("secrets", let(known, with_random))
 
@@ -145,8 +186,23 @@ def redact(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
 
 
 def trained_ratios(docs: DataFrame, training_rows: int = 6000) -> Column:
-    """Log-ratios learned from at most ``training_rows`` of the documents."""
-    return random_string_ratios(labelled_strings(sample_rows(docs.select("doc_id", "text"), "doc_id", training_rows)))
+    """Log-ratios learned from at most ``training_rows`` of the documents, less the least that a random string must reach.
+
+    Strings are learned in capitals too, as keys and identifiers come in both.
+    The least ratio lies between the highest of the ordinary strings held out
+    and the lowest of the random ones, a little nearer to the ordinary, because
+    a missed secret does more harm than a masked word.
+    """
+    labelled = labelled_strings(sample_rows(docs.select("doc_id", "text"), "doc_id", training_rows))
+    both = F.explode(F.array("value", F.upper("value"))).alias("value")
+    samples = stored(labelled.select(both, "is_random").distinct(), "labelled-strings")
+    learned = in_training_fold(F.lower("value"))
+    ratios = random_string_ratios(samples.where(learned))
+    held_out = samples.where(~learned).select("is_random", _mean_ratio(F.col("value"), ratios).alias("ratio"))
+    tail = lambda part, share: F.coalesce(F.percentile_approx(F.when(part, F.col("ratio")), share, 10_000), F.lit(0.0))
+    ordinary, random, values = held_out.select(tail(~F.col("is_random"), 0.999), tail(F.col("is_random"), 0.01), ratios).first()
+    least = ordinary + 0.4 * (random - ordinary)
+    return constant_array(value - least for value in values)
 
 
 def document_secrets(spark, data_dir: str) -> DataFrame:

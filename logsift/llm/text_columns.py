@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,11 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x09-\x0D\x20]+"))
 
 
+def constant_array(values: Iterable[float]) -> Column:
+    """One constant array of numbers with four decimals."""
+    return F.split(F.lit(",".join(f"{v:.4f}" for v in values)), ",").cast("array<double>")
+
+
 def log_ratios(counts: DataFrame, size: int, smoothing: float, outcomes: int | None = None) -> Column:
     """How much likelier each of ``size`` events is in one set than in another.
 
@@ -35,4 +40,4 @@ def log_ratios(counts: DataFrame, size: int, smoothing: float, outcomes: int | N
         seen[:, event] += target, other
     split = seen.reshape(2, -1, outcomes or size)
     target, other = np.log(split / split.sum(axis=2, keepdims=True)).reshape(2, size)
-    return F.split(F.lit(",".join(f"{r:.4f}" for r in target - other)), ",").cast("array<double>")
+    return constant_array(target - other)

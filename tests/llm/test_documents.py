@@ -63,6 +63,24 @@ def test_known_secrets_and_random_strings(spark, test_data_root):
     assert clean[0] == 'é <secret>" and <secret> end' and clean[3] is None and clean[5] == texts[5]
 
 
+def test_random_keys_of_every_alphabet_and_behind_paths(spark, test_data_root):
+    # Made-up keys for the test.
+    capitals, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    mixed = capitals + capitals.lower() + digits
+    rng = random.Random(12)
+    kinds = [(digits + "ABCDEF", 32, ""), (capitals + digits, 32, ""), (mixed, 24, "services/export/customers/"), (mixed + "+/", 40, "")]
+    keys = [(path, "".join(rng.choices(letters, k=size))) for letters, size, path in kinds for _ in range(100)]
+    plain = ["userAccountSettingsRepository", "MAX_CONNECTION_RETRY_COUNT", "services/export/customers/reports", "quarterly_report_version2"]
+    df = table(spark, [f"see {path}{key} there" for path, key in keys] + plain)
+    stored = spark.read.parquet(f"{test_data_root}/sf0.1/documents.parquet")
+    found = secret_scan.redact(secret_scan.find_secrets(df, secret_scan.trained_ratios(stored)))
+    texts = [r.text for r in found.orderBy("doc_id").collect()]
+    assert texts[len(keys) :] == plain
+    for i in range(0, len(keys), 100):
+        assert sum(key not in text for (_, key), text in zip(keys[i : i + 100], texts[i : i + 100])) >= 97
+    assert sum(text == "see services/export/customers/<secret> there" for text in texts[200:300]) >= 95
+
+
 def brute_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
