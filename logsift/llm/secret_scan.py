@@ -115,6 +115,20 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without(run: Column, spans: Column) -> Column:
+    """The parts of at least 20 characters that ``spans`` leave of a run."""
+    touching = F.sort_array(F.filter(spans, lambda s: (s["start"] < run["stop"]) & (run["start"] < s["stop"])))
+    part = lambda start, stop: F.filter(
+        F.array(F.struct(start.alias("start"), run["place"].alias("place"), stop.alias("stop"), run["kind"].alias("kind"))),
+        lambda p: p["stop"] - p["start"] >= 20,
+    )
+    begin = F.struct(run["start"].alias("at"), F.array().cast(SPANS).alias("parts"))
+    step = lambda seen, s: F.struct(
+        F.greatest(seen["at"], s["stop"]).alias("at"), F.concat(seen["parts"], part(seen["at"], s["start"])).alias("parts")
+    )
+    return F.aggregate(touching, begin, step, lambda seen: F.concat(seen["parts"], part(seen["at"], run["stop"])))
+
+
 def _random_spans(text: Column, run: Column, ratios: Column, min_ratio: float) -> Column:
     """Spans of a run that look random: stretches of its parts, or else the whole run.
 
@@ -146,8 +160,8 @@ def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 0.0) -> Dat
 
     A span has start and stop (characters, stop exclusive), kind, and place,
     the kind's rank among equal starts.  A ``random`` span has at least 20
-    characters whose mean log-ratio is ``min_ratio`` or more, and lies in a run
-    that touches no span of a known form.  A null text has none.  A column
+    characters whose mean log-ratio is ``min_ratio`` or more, and lies in what
+    the spans of known forms leave of a run.  A null text has none.  A column
     called ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
@@ -155,8 +169,8 @@ def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 0.0) -> Dat
     runs = _spans(text, RANDOM, len(KNOWN_FORMS), CANDIDATE, 0, 20)
 
     def with_random(spans: Column) -> Column:
-        apart = lambda r: ~F.exists(spans, lambda s: (s["start"] < r["stop"]) & (r["start"] < s["stop"]))
-        random = F.transform(F.filter(runs, apart), lambda r: _random_spans(text, r, ratios, min_ratio))
+        rest = F.flatten(F.transform(runs, lambda r: _without(r, spans)))
+        random = F.transform(rest, lambda r: _random_spans(text, r, ratios, min_ratio))
         return F.sort_array(F.concat(spans, F.flatten(random)))
 
     return docs.withColumn("secrets", let(known, with_random))

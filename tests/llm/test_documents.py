@@ -71,11 +71,12 @@ def test_random_keys_of_every_alphabet_and_behind_paths(spark, test_data_root):
     kinds = [(digits + "ABCDEF", 32, ""), (capitals + digits, 32, ""), (mixed, 24, "services/export/customers/"), (mixed + "+/", 40, "")]
     keys = [(path, "".join(rng.choices(letters, k=size))) for letters, size, path in kinds for _ in range(100)]
     plain = ["userAccountSettingsRepository", "MAX_CONNECTION_RETRY_COUNT", "services/export/customers/reports", "quarterly_report_version2"]
-    df = table(spark, [f"see {path}{key} there" for path, key in keys] + plain)
+    joined = "AKIA" + "B2" * 8 + "/" + "".join(rng.choices(mixed, k=40))
+    df = table(spark, [f"see {path}{key} there" for path, key in keys] + plain + [f"see {joined} there"])
     stored = spark.read.parquet(f"{test_data_root}/sf0.1/documents.parquet")
     found = secret_scan.redact(secret_scan.find_secrets(df, secret_scan.trained_ratios(stored)))
     texts = [r.text for r in found.orderBy("doc_id").collect()]
-    assert texts[len(keys) :] == plain
+    assert texts[len(keys) :] == plain + ["see <secret>/<secret> there"]
     for i in range(0, len(keys), 100):
         assert sum(key not in text for (_, key), text in zip(keys[i : i + 100], texts[i : i + 100])) >= 97
     assert sum(text == "see services/export/customers/<secret> there" for text in texts[200:300]) >= 95
