@@ -1,20 +1,18 @@
 """Finds documents that hold passages of a benchmark.
 
-A passage is compared with windows of a document that are as long as itself.
-SimHash fingerprints of the windows are looked up in an index of the passages'
-fingerprints, and what the index returns is verified exactly.
+A passage is compared with all windows of a document that are as long as
+itself.  An index leads from each shingle to the passages that have it; only
+passages with enough shingles in the document are followed through its windows.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,98 +20,87 @@ from logsift.llm.frames import read_documents
 from logsift.sources.tables import read_table
 
 _WORD = re.compile(r"\w+")
-BITS, BLOCKS = 64, 8
-# Windows are fingerprinted over this many words at a time, so long texts need no more memory.
-STRETCH = 8192
 LEAKS = "doc_id BIGINT, item_id BIGINT, start_word BIGINT, words BIGINT, similarity DOUBLE"
 
 
 class PassageIndex:
-    """Benchmark passages by length, with their fingerprints in blocks of eight bits."""
+    """Benchmark passages by the shingles they have."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, radius: int, min_similarity: float):
-        self.width, self.radius = shingle_words, radius
-        # Of two windows of equal length, this share of shingles must be common for the similarity.
-        self.min_shared = 2 * min_similarity / (1 + min_similarity) - 1e-9
-        self.lengths: dict[int, dict] = {}
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, min_similarity: float):
+        self.width, self.min_similarity = shingle_words, min_similarity
+        self.ids: list[int] = []
         self.word_ids: dict[str, int] = {}
-        shingles = [np.empty(0, np.uint64)]
+        hashes = [np.empty(0, np.uint64)]
         for item_id, text in items:
             words = _WORD.findall(text.lower())
             if len(words) < shingle_words:
                 continue
-            group = self.lengths.setdefault(len(words), {"ids": [], "prints": [], "shingles": []})
-            group["ids"].append(item_id)
-            group["prints"].append(window_fingerprints(word_hashes(words), np.array([0]), len(words))[0])
-            group["shingles"].append(_shingle_counts(words, shingle_words))
+            self.ids.append(item_id)
             numbers = np.array([self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words])
-            shingles.append(_rolling(numbers, shingle_words))
-        self.shingles = np.unique(np.concatenate(shingles))
-        for group in self.lengths.values():
-            group["prints"] = np.array(group["prints"], np.uint64)
-            blocks = group["prints"].view(np.uint8).reshape(-1, BLOCKS)
-            # near[block, value, item]: the value is close enough to the item's bits in this block.
-            # If two fingerprints differ in at most `radius` bits, some block has at most its share.
-            group["near"] = np.bitwise_count(np.arange(256, dtype=np.uint8)[None, :, None] ^ blocks.T[:, None, :]) <= radius // BLOCKS
-
-    def places(self, words: list[str]) -> np.ndarray:
-        """Positions of the shingles that occur in any passage."""
+            hashes.append(_rolling(numbers, shingle_words))
+        self.sizes = np.array([len(h) for h in hashes[1:]], np.int64)
+        self.shingles, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        # Each passage's shingles and how often it has them, and the same pairs by shingle.
+        self.counts = [np.unique(part, return_counts=True) for part in np.split(numbers, self.sizes.cumsum()[:-1])]
+        held = np.concatenate([np.empty(0, np.int64), *[found for found, _ in self.counts]])
+        self.holders = np.repeat(np.arange(len(self.ids)), [len(found) for found, _ in self.counts][: len(self.ids)])[held.argsort(kind="stable")]
+        self.first = np.concatenate([[0], np.bincount(held, minlength=len(self.shingles)).cumsum()])
+
+    def places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and numbers of the shingles that occur in any passage."""
+        nothing = np.empty(0, np.int64)
         numbers = np.fromiter(map(self.word_ids.get, words, repeat(0)), np.int64, len(words))
         if len(words) < self.width:
-            return np.empty(0, np.int64)
+            return nothing, nothing
         known = np.cumsum(np.concatenate([[0], numbers > 0]))
         places = np.flatnonzero(known[self.width :] - known[: -self.width] == self.width)
         if not len(places):
-            return places
+            return nothing, nothing
         hashes = _rolling(numbers, self.width)[places]
         at = np.searchsorted(self.shingles, hashes).clip(max=len(self.shingles) - 1)
-        return places[self.shingles[at] == hashes]
+        known = self.shingles[at] == hashes
+        return places[known], at[known]
 
-    def candidates(self, words: list[str]) -> Iterator[tuple[int, int, int, Counter]]:
-        """(start, length, item, its shingles) of all windows within the radius of a passage.
-
-        Windows with too few shingles of any passage cannot reach the
-        similarity and are left out before they are fingerprinted.
-        """
-        places = self.places(words)
+    def matches(self, words: list[str]) -> Iterator[tuple[int, int, int, float]]:
+        """(item, start, length, similarity) of the most similar window for each passage that reaches the similarity."""
+        places, found = self.places(words)
         if not len(places):
             return
-        hashes = word_hashes(words)
-        shared = np.zeros(len(words) + 1, np.int64)
-        shared[places + 1] = 1
-        shared = shared.cumsum()
-        for length, group in self.lengths.items():
-            if length > len(words):
-                continue
-            shingles = length - self.width + 1
-            held = shared[shingles : len(words) - self.width + 2] - shared[: len(words) - length + 1]
-            starts = np.flatnonzero(held >= max(1, self.min_shared * shingles))
-            if not len(starts):
-                continue
-            prints = window_fingerprints(hashes, starts, length)
-            parts = prints.view(np.uint8).reshape(-1, BLOCKS)
-            found = np.zeros((len(prints), len(group["ids"])), bool)
-            for block in range(BLOCKS):
-                found |= group["near"][block, parts[:, block]]
-            for row, item in zip(*np.nonzero(found)):
-                if np.bitwise_count(prints[row] ^ group["prints"][item]) <= self.radius:
-                    yield int(starts[row]), length, group["ids"][item], group["shingles"][item]
-
-
-def word_hashes(words: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], "<u8")
-
-
-def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash over the word hashes of each window of ``length`` words; ``starts`` are in order."""
-    found = []
-    for near in np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1):
-        low = near[0]
-        bits = np.unpackbits(hashes[low : near[-1] + length].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        sums = np.vstack([np.zeros((1, BITS), np.int32), bits.cumsum(axis=0, dtype=np.int32)])
-        ones = sums[near - low + length] - sums[near - low]
-        found.append(np.packbits(2 * ones > length, axis=1, bitorder="little").view("<u8").ravel())
-    return np.concatenate(found)
+        distinct, times = np.unique(found, return_counts=True)
+        holders = [self.holders[self.first[n] : self.first[n + 1]] for n in distinct]
+        hits = np.bincount(np.concatenate(holders), np.repeat(times, [len(h) for h in holders]), len(self.ids))
+        # A window has as many shingles as the passage.
+        windows = self.sizes
+        needed = self.min_similarity * (self.sizes + windows) / (1 + self.min_similarity) - 1e-9
+        for item in np.flatnonzero((hits >= needed) & (self.sizes <= len(words) - self.width + 1)):
+            size, window = int(self.sizes[item]), int(windows[item])
+            numbers, counts = self.counts[item]
+            own = np.isin(found, numbers)
+            shared, start = most_shared(places[own].tolist(), found[own].tolist(), dict(zip(numbers.tolist(), counts.tolist())), size)
+            similarity = shared / (size + window - shared)
+            if similarity >= self.min_similarity:
+                yield self.ids[item], start, window + self.width - 1, similarity
+
+
+def most_shared(places: list[int], found: list[int], counts: dict[int, int], size: int) -> tuple[int, int]:
+    """The most shingles that a window of ``size`` shingles shares with a passage, and the first such window's start.
+
+    ``places`` and ``found`` are the document's shingles that the passage has,
+    in order; ``counts`` says how often the passage has each.  The window moves
+    from one to the next, so the time grows with their number only.
+    """
+    free, shared, best, leaving = dict(counts), 0, (0, 0), 0
+    for place, shingle in zip(places, found):
+        start = max(0, place - size + 1)
+        while places[leaving] < start:
+            free[found[leaving]] += 1
+            shared -= free[found[leaving]] > 0
+            leaving += 1
+        shared += free[shingle] > 0
+        free[shingle] -= 1
+        if shared > best[0]:
+            best = shared, start
+    return best
 
 
 def _rolling(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -124,28 +111,18 @@ def _rolling(numbers: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def _shingle_counts(words: list[str], width: int) -> Counter:
-    return Counter(tuple(words[i : i + width]) for i in range(len(words) - width + 1))
-
-
-def weighted_similarity(a: Counter, b: Counter) -> float:
-    """Shared shingles as a part of all, each weighted by how often it occurs."""
-    shared = (a & b).total()
-    return shared / (a.total() + b.total() - shared)
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 15,
     items_per_pass: int = 20_000,
 ) -> DataFrame:
     """Where documents hold benchmark passages: doc_id, item_id, start_word, words, similarity.
 
     One row per document and passage, for its most similar window, if at least
-    ``min_similarity``; equally similar windows give the first.  Words are
+    ``min_similarity``; equally similar windows give the first.  The similarity
+    is the shared shingles as a part of all, repeated ones counted.  Words are
     compared in lower case and without punctuation.  Null texts, and passages
     with fewer words than a shingle, match nothing.  ``docs`` needs doc_id and
     text, ``benchmark`` item_id and text; other columns are ignored.
@@ -157,29 +134,21 @@ def find_leaks(
     rows = ((r.item_id, r.text) for r in items)
     found = None
     while block := list(islice(rows, items_per_pass)):
-        part = _search(docs, block, shingle_words, radius, min_similarity)
+        part = _search(docs, block, shingle_words, min_similarity)
         found = part if found is None else found.union(part)
     return docs.sparkSession.createDataFrame([], LEAKS) if found is None else found
 
 
-def _search(
-    docs: DataFrame, items: list[tuple[int, str]], shingle_words: int, radius: int, min_similarity: float
-) -> DataFrame:
+def _search(docs: DataFrame, items: list[tuple[int, str]], shingle_words: int, min_similarity: float) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(held.value, shingle_words, radius, min_similarity)
+        index = PassageIndex(held.value, shingle_words, min_similarity)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = _WORD.findall((text.as_py() or "").lower())
-                best: dict = {}
-                for start, length, item, shingles in index.candidates(words):
-                    window = _shingle_counts(words[start : start + length], shingle_words)
-                    score = weighted_similarity(window, shingles)
-                    if score >= min_similarity:
-                        best[item] = max(best.get(item, (0.0, 0, 0)), (score, -start, length))
-                rows += [(doc_id.as_py(), item, -at, n, score) for item, (score, at, n) in best.items()]
+                rows += [(doc_id.as_py(), *match) for match in index.matches(words)]
             if rows:
                 columns = [pa.array(c) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "start_word", "words", "similarity"])

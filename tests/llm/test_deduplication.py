@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -123,3 +123,27 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     ).collect()
     assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(1, 0, 50), (2, 1, 66), (2, 2, 7)]
     assert {r.similarity for r in found if r.item_id == 2} == {50 / 60}
+
+
+def test_every_window_that_reaches_the_similarity_is_found(spark):
+    rng = random.Random(11)
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    def similarity(a, b):
+        shared = (shingles(a) & shingles(b)).total()
+        return shared / (shingles(a).total() + shingles(b).total() - shared)
+
+    items = [rng.choices([f"w{i}" for i in range(5000)], k=rng.choice([15, 40, 300])) for _ in range(200)]
+    items += [["a"] * 9 + ["b"] * 9, ["a", "b"] * 10]
+    docs = []
+    for words in items:
+        # The last words are replaced for as long as the similarity stays at 0.8.
+        kept = next(n for n in range(len(words) * 4 // 5, len(words)) if similarity(words[:n] + ["new"] * (len(words) - n), words) >= 0.8)
+        docs.append(["x"] * 3 + words[:kept] + ["new"] * (len(words) - kept) + ["a"] * 12)
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(i, " ".join(w), "", "") for i, w in enumerate(docs)], DOCS),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id BIGINT, text STRING"),
+    ).collect()
+    got = {(r.doc_id, r.item_id): (r.similarity, -r.start_word) for r in found}
+    for i, (doc, words) in enumerate(zip(docs, items)):
+        assert got[i, i] == max((similarity(doc[s : s + len(words)], words), -s) for s in range(len(doc) - len(words) + 1))
