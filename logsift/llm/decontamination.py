@@ -1,7 +1,7 @@
 """Finds documents that hold passages of a benchmark.
 
 A passage is compared with all windows of a document that are as long as
-itself.  An index leads from each shingle to the passages that have it; only
+itself, or with the whole document if that is shorter.  An index leads from each shingle to the passages that have it; only
 passages with enough shingles in the document are followed through its windows.
 """
 
@@ -69,10 +69,9 @@ class PassageIndex:
         distinct, times = np.unique(found, return_counts=True)
         holders = [self.holders[self.first[n] : self.first[n + 1]] for n in distinct]
         hits = np.bincount(np.concatenate(holders), np.repeat(times, [len(h) for h in holders]), len(self.ids))
-        # A window has as many shingles as the passage.
-        windows = self.sizes
+        windows = np.minimum(self.sizes, len(words) - self.width + 1)
         needed = self.min_similarity * (self.sizes + windows) / (1 + self.min_similarity) - 1e-9
-        for item in np.flatnonzero((hits >= needed) & (self.sizes <= len(words) - self.width + 1)):
+        for item in np.flatnonzero(hits >= needed):
             size, window = int(self.sizes[item]), int(windows[item])
             numbers, counts = self.counts[item]
             own = np.isin(found, numbers)

@@ -147,3 +147,11 @@ def test_every_window_that_reaches_the_similarity_is_found(spark):
     got = {(r.doc_id, r.item_id): (r.similarity, -r.start_word) for r in found}
     for i, (doc, words) in enumerate(zip(docs, items)):
         assert got[i, i] == max((similarity(doc[s : s + len(words)], words), -s) for s in range(len(doc) - len(words) + 1))
+
+
+def test_documents_shorter_than_the_passage_are_compared_whole(spark):
+    words = [f"w{i}" for i in range(50)]
+    docs = [(1, " ".join(words[:-1]), "", ""), (2, " ".join(words[1:-1]), "", ""), (3, " ".join(words[:40]), "", ""), (4, "w0 w1", "", "")]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id BIGINT, text STRING")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 0, 49, 45 / 46), (2, 7, 0, 48, 44 / 46)]
