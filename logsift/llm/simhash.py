@@ -4,11 +4,13 @@ Fingerprints within a few bits of each other are found with a generalised
 pigeonhole index.  The 64 bits are dealt into partitions, and each partition
 has its own threshold.  If the thresholds plus the number of partitions minus
 one add up to the distance, two close fingerprints agree within the threshold
-on at least one partition.
+on at least one partition.  Inside a partition, blocks of bits are left out in
+turn, so that each lookup still compares many bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import combinations
 
@@ -26,6 +28,8 @@ HASH_SEED = 42
 _LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # Shingles whose bits are counted at once, so that long texts need no more memory.
 _BLOCK = 1 << 15
+# Blocks tried beyond the number of differing bits, and pairs of the sample compared for each of its rows.
+_MOST_BLOCKS, _PAIRS_PER_ROW = 8, 32
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -67,21 +71,21 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def correlated_partitions(sample: np.ndarray, parts: int) -> list[list[int]]:
-    """Deal the bits into ``parts`` equal groups, each of bits that vary together.
+def correlated_groups(sample: np.ndarray, bits: list[int], parts: int) -> list[list[int]]:
+    """Deal ``bits`` into ``parts`` groups of nearly equal size, each of bits that vary together.
 
     A group starts with the free bit least like the earlier groups and takes
     the free bits most correlated with it.  Bits that vary together then waste
-    one partition's selectivity instead of everyone's.
+    one group's selectivity instead of everyone's.
     """
-    bits = (sample[:, None] >> np.arange(BITS)) & 1
+    values = (sample[:, None] >> np.arange(BITS)) & 1
     if len(sample) > 1:
-        spread = bits - bits.mean(axis=0)
+        spread = values - values.mean(axis=0)
         norm = np.sqrt((spread**2).sum(axis=0)) + 1e-9
         likeness = np.abs(spread.T @ spread) / np.outer(norm, norm)
     else:
         likeness = np.eye(BITS)
-    free, groups = list(range(BITS)), []
+    free, groups = list(bits), []
     for left in range(parts, 0, -1):
         taken = [b for g in groups for b in g]
         first = min(free, key=lambda b: (likeness[b, taken].sum() if taken else 0.0, b))
@@ -92,61 +96,60 @@ def correlated_partitions(sample: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
-def allocate_thresholds(
-    sample: np.ndarray, groups: list[list[int]], distance: int, total_rows: int
+def _mask(bits: Iterable[int]) -> int:
+    return _signed(sum(1 << b for b in bits))
+
+
+def _cheapest_masks(
+    sample: np.ndarray, differing: np.ndarray, bits: list[int], threshold: int, total_rows: int
 ) -> tuple[float, list[int]]:
-    """Thresholds per partition, -1 to leave one out, with the least estimated work.
+    """Estimated work and masks of a partition whose ``bits`` may differ in ``threshold`` places.
 
-    They must add up to ``distance`` - partitions + 1.  The work of a threshold
-    is the number of keys written per fingerprint and the number of other
-    fingerprints expected to share one, estimated from the sample's pairs and
-    scaled to ``total_rows``.  A dynamic program over the partitions finds the
-    cheapest allocation.
+    The bits are dealt into blocks.  So many differing bits touch at most as
+    many blocks, so leaving out every choice of ``threshold`` blocks finds all
+    close fingerprints.  More blocks keep more bits in each mask, and need more
+    masks.  The work is the number of masks, plus the verification of the
+    fingerprints that agree with another under some mask.
     """
-    other = np.roll(sample, 1)
-    shift = len(groups) - 1
-
-    def work(group: list[int], threshold: int) -> float:
-        if threshold < 0:
-            return 0.0
-        mask = np.int64(_signed(sum(1 << b for b in group)))
-        differing = np.bitwise_count(((sample ^ other) & mask).view(np.uint64))
-        by_chance = sum(len(list(combinations(group, t))) for t in range(threshold + 1)) / 2.0 ** len(group)
-        close = max(float((differing <= threshold).mean()) if len(sample) > 1 else 0.0, by_chance)
-        keys = len(list(combinations(group, threshold)))
-        return keys + min(1.0, close * total_rows) * BITS
-
-    best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
-    for group in groups:
-        step: dict[int, tuple[float, list[int]]] = {}
-        costs = {t: work(group, t) for t in range(-1, distance + 1)}
-        for used, (cost, chosen) in best.items():
-            for threshold, extra in costs.items():
-                key, value = used + threshold + 1, (cost + extra, [*chosen, threshold])
-                if key <= distance + 1 and (key not in step or value < step[key]):
-                    step[key] = value
-        best = step
-    assert distance - shift == sum(best[distance + 1][1])
-    return best[distance + 1]
+    if threshold < 0:
+        return 0.0, []
+    plans = []
+    for parts in range(threshold + 1, min(len(bits), threshold + _MOST_BLOCKS) + 1):
+        blocks = correlated_groups(sample, bits, parts) if threshold else [bits]
+        touched = sum(((differing & _mask(block)) != 0).astype(np.int8) for block in blocks)
+        masks = [_mask(b for block in kept for b in block) for kept in combinations(blocks, len(blocks) - threshold)]
+        by_chance = sum(2.0 ** -np.bitwise_count(np.int64(m).view(np.uint64)).item() for m in masks)
+        close = max(float((touched <= threshold).mean()) if len(differing) else 0.0, by_chance)
+        plans.append((len(masks) + min(1.0, close * total_rows) * BITS, masks))
+        if not threshold:
+            break
+    return min(plans, key=lambda plan: plan[0])
 
 
 def probe_masks(sample: np.ndarray, distance: int, total_rows: int) -> list[int]:
     """Bit masks such that any two fingerprints within ``distance`` agree under at least one.
 
-    A partition with threshold t gives a mask for each way to leave t of its
-    bits out.  The number of partitions is the one with the least work.
+    The bits are dealt into partitions with a threshold each, -1 to leave one
+    out, which add up to ``distance`` - partitions + 1.  A dynamic program
+    finds the thresholds with the least work, estimated from the sample's pairs
+    and scaled to ``total_rows``; the number of partitions is the cheapest one.
     """
+    pairs = [sample ^ np.roll(sample, shift) for shift in range(1, min(len(sample), _PAIRS_PER_ROW + 1))]
+    differing = np.concatenate(pairs) if pairs else sample[:0]
     plans = []
     for parts in range(1, distance + 2):
-        groups = correlated_partitions(sample, parts)
-        plans.append((*allocate_thresholds(sample, groups, distance, total_rows), groups))
-    _, thresholds, groups = min(plans, key=lambda p: p[0])
-    return [
-        _signed(sum(1 << b for b in group if b not in left_out))
-        for group, threshold in zip(groups, thresholds)
-        if threshold >= 0
-        for left_out in combinations(group, threshold)
-    ]
+        best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
+        for bits in correlated_groups(sample, list(range(BITS)), parts):
+            options = {t: _cheapest_masks(sample, differing, bits, t, total_rows) for t in range(-1, distance + 1)}
+            step: dict[int, tuple[float, list[int]]] = {}
+            for used, (cost, chosen) in best.items():
+                for threshold, (extra, masks) in options.items():
+                    key, value = used + threshold + 1, (cost + extra, chosen + masks)
+                    if key <= distance + 1 and (key not in step or value < step[key]):
+                        step[key] = value
+            best = step
+        plans.append(best[distance + 1])
+    return min(plans)[1]
 
 
 def near_links(prints: DataFrame, distance: int = 2, sample_size: int = 4000) -> DataFrame:
