@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from logsift.llm.frames import read_documents
 from logsift.llm.text_columns import let
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words: ASCII characters other than letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases that name a licence wherever they stand.
 PHRASES = {
@@ -79,7 +80,8 @@ SLACK = 8
 def words_of(text: Column) -> Column:
     """Lower-case words of a text: letters, digits and everything outside ASCII.  Only A to Z are lower-cased."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), upper, upper.lower()), F.lit(WORD), F.lit(0))
+    lowered = F.translate(F.coalesce(text, F.lit("")), upper, upper.lower())
+    return F.array_remove(F.split(lowered, GAP), "")
 
 
 def _constant(value: object, kind: str) -> Column:

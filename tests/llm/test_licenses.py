@@ -13,7 +13,7 @@ MIT = next(text for label, text, _ in licenses.LICENSE_TEXTS if label == "mit" a
 
 
 def plain_words(text):
-    return re.findall(licenses.WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
 def plain_places(words):
