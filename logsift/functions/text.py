@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ TOKEN_PATTERN = "[^ \\t\\n\\r\\f]+"
 # A line break: CR LF together, a lone CR or a lone LF.
 LINE_BREAK_PATTERN = "\\r\\n|\\r|\\n"
 
+PATTERNS_PER_BLOCK = 50
+
 
 def tokens(text: Column) -> Column:
     """Array of the maximal runs of non-delimiter characters, in order."""
@@ -37,10 +39,24 @@ def body_lines(body: Column) -> Column:
 def remove_patterns(text: Column, patterns: list[str]) -> Column:
     """Delete every match of each pattern in turn, in list order.
 
-    The list travels as one constant, whatever its length, and each text is
-    folded over it.
+    Each pattern is a replacement of its own in the plan, so a task compiles it
+    once and not for every text.  Replacements are nested in blocks of
+    ``PATTERNS_PER_BLOCK``; a longer list folds each text over its blocks, which
+    keeps the plan shallow however long the list is.
     """
-    kept = json.dumps([p for p in patterns if p != ""])
-    return F.aggregate(
-        F.from_json(F.lit(kept), "array<string>"), text, lambda left, p: F.regexp_replace(left, p, F.lit(""))
-    )
+    kept = [p for p in patterns if p != ""]
+    blocks = [kept[i : i + PATTERNS_PER_BLOCK] for i in range(0, len(kept), PATTERNS_PER_BLOCK)]
+
+    def without(left: Column, block: list[str]) -> Column:
+        return reduce(lambda rest, pattern: F.regexp_replace(rest, pattern, ""), block, left)
+
+    if len(blocks) <= 1:
+        return without(text, kept)
+
+    def step(left: Column, number: Column) -> Column:
+        return reduce(
+            lambda cases, i: cases.when(number == i, without(left, blocks[i])), range(1, len(blocks)),
+            F.when(number == 0, without(left, blocks[0])),
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(blocks) - 1)), text, step)

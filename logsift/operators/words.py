@@ -54,11 +54,11 @@ def corpus_tokens(lines: DataFrame) -> DataFrame:
 
 
 def doc_words(corpus: DataFrame) -> DataFrame:
-    """(doc_id, source, word) for every token of every document."""
-    lines = corpus.where(F.col("body").isNotNull()).select(
-        "doc_id", "source", F.explode(T.body_lines(F.col("body"))).alias("line")
-    )
-    return lines.select("doc_id", "source", F.explode(T.tokens(F.col("line"))).alias("word"))
+    """(doc_id, source, word) for every token of every document.
+
+    Line breaks are token delimiters, so bodies need not be cut into lines.
+    """
+    return corpus.select("doc_id", "source", F.explode(T.tokens(T.strip_leading_bom(F.col("body")))).alias("word"))
 
 
 def doc_word_counts(corpus: DataFrame) -> DataFrame:

@@ -340,7 +340,7 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies over the whole corpus."""
-    return words.word_count(_corpus_lines(spark, data_dir))
+    return words.count_by(words.doc_words(_corpus(spark, data_dir)).select("word"), "word")
 
 
 def word_count_per_source(spark: SparkSession, data_dir: str) -> DataFrame:

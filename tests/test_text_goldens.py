@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -153,3 +154,13 @@ def test_sum_and_sort_by_key(spark):
     assert [tuple(r) for r in words.sort_by_key(summed, "k").collect()] == [
         ("10", 2), ("7", 4), ("Z", 1), ("a", 1)
     ]
+
+
+@pytest.mark.parametrize("count", [1, 50, 51, 1000])
+def test_skip_lists_of_any_length_act_in_order(spark, count):
+    patterns = [rf"\b{i}x?\b" for i in range(count - 1)] + [r"(\w)\1"]
+    line = "0 1x 49 50x 51 998 999 aab bb 0x"
+    expected = line
+    for pattern in patterns:
+        expected = re.sub(pattern, "", expected)
+    assert words.remove_patterns(lines_df(spark, [line, ""]), patterns).collect()[0].line == expected
