@@ -20,11 +20,11 @@ from logsift.operators.searches import top_k
 
 SKETCH_LG_K = 14
 
-# Count-min sketch shape: error at most e / width of all tokens, exceeded for a
-# given word with probability below (1000 / width) ** depth at 0.001 of all
-# tokens.
-CMS_DEPTH = 7
-CMS_WIDTH = 8192
+# Count-min sketch shape.  The estimate of a word is more than 0.001 of all
+# tokens too high with a probability below (1000 / width) ** depth.  A wide
+# sketch needs few rows, and every row costs a counter update per token.
+CMS_DEPTH = 2
+CMS_WIDTH = 1 << 16
 
 # Items a frequent-items sketch tracks per task; its count error is about
 # 3.5 / tracked of all tokens.
@@ -60,27 +60,20 @@ def approx_users_per_query(records: DataFrame) -> DataFrame:
     return per_query.select("query", clamped.cast("long").alias("n_users_est"), "n")
 
 
+def _cell(word: F.Column, row: int, width: int) -> F.Column:
+    """The counter that a word uses in one row of the sketch; rows follow each other."""
+    return F.pmod(F.xxhash64(F.lit(row), word), F.lit(width)) + row * width
+
+
 def count_min_sketch(words: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
-    """Count-min sketch of the ``word`` column as rows (row, col, count).
+    """Count-min sketch of the ``word`` column as rows (cell, count).
 
     Each token adds one to ``depth`` counters, one per independent hash.  The
     aggregation has at most depth x width groups, so every task aggregates in
     a fixed amount of memory and shuffles at most that many rows.
     """
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("row"),
-                F.pmod(F.xxhash64(F.lit(i), F.col("word")), F.lit(width)).alias("col"),
-            )
-            for i in range(depth)
-        ]
-    )
-    return (
-        words.select(F.explode(cells).alias("cell"))
-        .groupBy(F.col("cell.row").alias("row"), F.col("cell.col").alias("col"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    cells = F.array(*[_cell(F.col("word"), row, width) for row in range(depth)])
+    return words.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("count"))
 
 
 def sketch_estimates(
@@ -88,25 +81,15 @@ def sketch_estimates(
 ) -> DataFrame:
     """Count-min estimate of each word: the smallest of its ``depth`` counters.
 
-    The sketch has at most depth x width rows, so it is broadcast.
+    The sketch has at most depth x width rows, so it is broadcast, once for all
+    its rows.
     """
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("row"),
-                F.pmod(F.xxhash64(F.lit(i), F.col("word")), F.lit(width)).alias("col"),
-            )
-            for i in range(depth)
-        ]
-    )
-    probes = distinct_words.select("word", F.explode(cells).alias("cell")).select(
-        "word", F.col("cell.row").alias("row"), F.col("cell.col").alias("col")
-    )
-    return (
-        probes.join(F.broadcast(sketch), ["row", "col"])
-        .groupBy("word")
-        .agg(F.min("count").cast("long").alias("n_est"))
-    )
+    found = distinct_words.select("word")
+    for row in range(depth):
+        counters = sketch.select(F.col("cell").alias(f"cell{row}"), F.col("count").alias(f"count{row}"))
+        found = found.withColumn(f"cell{row}", _cell(F.col("word"), row, width)).join(F.broadcast(counters), f"cell{row}")
+    counts = F.array(*[f"count{row}" for row in range(depth)])
+    return found.select("word", F.array_min(counts).alias("n_est"))
 
 
 def approx_word_count(words: DataFrame) -> DataFrame:
