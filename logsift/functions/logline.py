@@ -158,3 +158,9 @@ def week_start(at: Column) -> Column:
 def minutes(length: float) -> Column:
     """An interval of so many minutes."""
     return F.make_dt_interval(secs=F.lit(length * 60).cast("decimal(18,6)"))
+
+
+def epoch_seconds(at: Column) -> Column:
+    """Seconds from the start of 1970 to a time without a zone, every day having 24 hours."""
+    days = F.date_diff(F.to_date(at), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(at) * 3_600 + F.minute(at) * 60 + F.second(at)

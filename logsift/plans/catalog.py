@@ -14,8 +14,23 @@ from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
 from logsift.incremental import jobs as incremental
-from logsift.operators import approx, deliveries, logs, release, requests, searches, summary, words
-from logsift.session import fresh_work_dir
+from logsift.operators import (
+    approx,
+    deliveries,
+    habits,
+    logs,
+    paths,
+    phrases,
+    privacy,
+    related,
+    release,
+    requests,
+    searches,
+    spelling,
+    summary,
+    words,
+)
+from logsift.session import fresh_work_dir, stored
 from logsift.sinks import histories
 from logsift.sinks.requests import read_request_histories, write_request_histories
 from logsift.sources import tables
@@ -48,13 +63,6 @@ def _skip_patterns(spark: SparkSession, data_dir: str, list_name: str | None) ->
     return words.resolve_skip_list(tables.read_skip_lists(spark, data_dir), list_name)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a new table in the shared folder, and read from there."""
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # Log lines, keys and records ------------------------------------------------
 
 
@@ -76,12 +84,12 @@ def split_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line as a structured search record with a click flag, written as a table."""
-    return _written(_records(spark, data_dir), "records")
+    return stored(_records(spark, data_dir), "records")
 
 
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line whose user key is not a plain number, with the reason, written as a table."""
-    return _written(logs.invalid_lines(_lines(spark, data_dir)), "quarantine")
+    return stored(logs.invalid_lines(_lines(spark, data_dir)), "quarantine")
 
 
 def log_release(spark: SparkSession, data_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
@@ -90,7 +98,7 @@ def log_release(spark: SparkSession, data_dir: str, k: int = 5, secret: str | No
     Without a ``secret`` each run draws a new one, so pseudonyms of two runs
     cannot be linked.
     """
-    return _written(release.log_release(_records(spark, data_dir), secret or secrets.token_hex(32), k), "release")
+    return stored(release.log_release(_records(spark, data_dir), secret or secrets.token_hex(32), k), "release")
 
 
 def resent_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +266,49 @@ def rising_queries(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     return searches.rising_queries(_records(spark, data_dir), k)
 
 
+def unusual_search_days(spark: SparkSession, data_dir: str, threshold: float = 5) -> DataFrame:
+    """Every day's searches, the number usual for it, and whether it stands out."""
+    return habits.unusual_search_days(_records(spark, data_dir), threshold)
+
+
+def clockwork_users(
+    spark: SparkSession, data_dir: str, min_intervals: int = 20, jitter_seconds: int = 2
+) -> DataFrame:
+    """How regular each active user's pauses between searches are."""
+    return habits.clockwork_users(_records(spark, data_dir), min_intervals, jitter_seconds)
+
+
+def private_query_counts(spark: SparkSession, data_dir: str, epsilon: float = 1, m: int = 50) -> DataFrame:
+    """Users per query with noise that hides every single person; each call draws new noise."""
+    return privacy.private_query_counts(_records(spark, data_dir), secrets.token_hex(32), epsilon, m)
+
+
+def query_corrections(
+    spark: SparkSession, data_dir: str, max_distance: int = 2, min_ratio: float = 10
+) -> DataFrame:
+    """The far more common query of nearly the same spelling, for each query that has one."""
+    users = stored(users_per_query(spark, data_dir).select("query", "n_users"), "users-per-query")
+    return spelling.query_corrections(users, max_distance, min_ratio)
+
+
+def related_queries(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
+    """Queries related to one by clicks on the same addresses, directly or through others.
+
+    Without a ``query`` it is the one with the most clicks.
+    """
+    records = _records(spark, data_dir)
+    if query is None:
+        query = related.most_clicked_query(records)
+    return related.related_queries(related.click_graph(records), query)
+
+
+def frequent_query_sequences(
+    spark: SparkSession, data_dir: str, min_users: int = 10, gap_minutes: float = 30
+) -> DataFrame:
+    """Series of two or more queries that many users go through within a session."""
+    return paths.frequent_sequences(paths.session_steps(_records(spark, data_dir), gap_minutes), min_users)
+
+
 def users_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query text: distinct users and searches."""
     return searches.users_per_query(_records(spark, data_dir))
@@ -370,6 +421,27 @@ def document_keywords(
     return words.document_keywords(clean_corpus_lines(spark, data_dir, case_sensitive, list_name), k)
 
 
+def corpus_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    min_n: int = 5,
+    min_score: float = 10.83,
+    case_sensitive: bool = True,
+    list_name: str | None = None,
+) -> DataFrame:
+    """Pairs of neighbouring corpus words that stand together far more often than chance."""
+    lines = clean_corpus_lines(spark, data_dir, case_sensitive, list_name)
+    return phrases.collocations(lines, min_n, min_score)
+
+
+def corpus_search_results(spark: SparkSession, data_dir: str, k: int = 10, list_name: str | None = None) -> DataFrame:
+    """The k most relevant corpus documents that hold each logged query as a phrase."""
+    patterns = _skip_patterns(spark, data_dir, list_name)
+    queries = _records(spark, data_dir).where(F.col("query").isNotNull()).select(F.col("query").alias("line")).distinct()
+    lines = words.clean_lines(_corpus_lines(spark, data_dir), False, patterns)
+    return phrases.phrase_search(words.clean_lines(queries, False, patterns), lines, k)
+
+
 def effective_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skip list as the ordered, de-duplicated patterns it applies."""
     return words.effective_skip_patterns(tables.read_skip_lists(spark, data_dir))

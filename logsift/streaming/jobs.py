@@ -165,13 +165,13 @@ def stream_quarantine_invalid_lines(
 # Windows on query time ------------------------------------------------------------
 
 
-def _as_instant(at: Column) -> Column:
+def as_instant(at: Column) -> Column:
     """A time without a zone read as UTC, because watermarks need instants."""
     return F.try_to_timestamp(F.concat(at.cast("string"), F.lit("+00:00")))
 
 
-def _without_zone(instant: Column) -> Column:
-    """The inverse of ``_as_instant``, whatever the session's time zone."""
+def without_zone(instant: Column) -> Column:
+    """The inverse of ``as_instant``, whatever the session's time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
 
@@ -186,7 +186,7 @@ def _valid_timed(query_log: DataFrame) -> DataFrame:
     at = L.query_timestamp(F.get(L.split_fields(F.col("value")), 1))
     timed = kv.withColumn("at", at).where(F.col("at") <= F.coalesce("arrived_at", "at"))
     return timed.select(
-        F.col("key").alias("user_id"), L.is_click(F.col("n_fields")).alias("is_click"), _as_instant(F.col("at")).alias("event_time")
+        F.col("key").alias("user_id"), L.is_click(F.col("n_fields")).alias("is_click"), as_instant(F.col("at")).alias("event_time")
     )
 
 
@@ -217,7 +217,7 @@ def stream_summary_per_day_watermark(
         F.count(F.lit(1)).alias("unique_users"),
     )
     rows = per_day.select(
-        F.to_date(_without_zone(F.col("d.start"))).cast("string").alias("day"),
+        F.to_date(without_zone(F.col("d.start"))).cast("string").alias("day"),
         "total_clicks",
         "total_searches",
         "unique_users",
@@ -249,8 +249,8 @@ def stream_hourly_active_users(
         F.count(F.lit(1)).alias("active_users")
     )
     rows = per_hour.select(
-        _without_zone(F.col("h.start")).alias("hour_start"),
-        _without_zone(F.col("h.end")).alias("hour_end"),
+        without_zone(F.col("h.start")).alias("hour_start"),
+        without_zone(F.col("h.end")).alias("hour_end"),
         "active_users",
     )
     out = run_append(rows, state_dir)
