@@ -103,3 +103,9 @@ def test_each_request_has_its_own_output(spark, scratch):
     assert [r.value for r in spark.read.text(f"{path}/request_id=1").collect()] == ["Guest\ta\t\tb"] * 2
     with pytest.raises(AnalysisException):
         request_sink.write_request_histories(answers, path)
+
+
+def test_requests_without_answers_give_an_empty_export(spark, scratch):
+    nothing = spark.createDataFrame([], "request_id BIGINT, user_id STRING, record STRING")
+    request_sink.write_request_histories(nothing, f"{scratch}/answers")
+    assert listed(request_sink.read_request_histories(spark, f"{scratch}/answers")) == []
