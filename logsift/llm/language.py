@@ -3,8 +3,9 @@
 Each language has a dictionary of sample text.  A text is compressed once with
 every dictionary; the language whose dictionary gives the smallest result wins,
 because its phrases could be copied instead of spelled out.  Only the words
-count: case, digits and punctuation say little about the language, and a word
-that a text repeats is compressed once.
+count: case, digits and punctuation say little about the language.  A long text
+is compressed in blocks, because further on it would copy from itself and the
+dictionary would no longer matter.
 """
 
 from __future__ import annotations
@@ -20,6 +21,13 @@ from logsift.llm.frames import append_columns, in_training_fold, read_documents
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
+BLOCK_CHARS = 4000
+
+
+def letters(text: str | None) -> str:
+    """The words of a text in lower case, separated by spaces; number signs such as a half are no letters."""
+    words = _WORD.findall((text or "").lower())
+    return " ".join(w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words).strip()
 
 
 def language_dictionaries(
@@ -30,9 +38,10 @@ def language_dictionaries(
 ) -> dict[str, bytes]:
     """Sample text of each language, to be used as compression dictionaries.
 
-    ``docs`` has doc_id, text and lang.  Each language gets the first
-    ``sample_chars`` characters of at most ``samples`` documents, chosen by
-    hash.  Rows without text or language, or outside ``usable``, are not used.
+    ``docs`` has doc_id, text and lang.  Each language gets ``sample_chars``
+    characters of at most ``samples`` documents; documents and places are
+    chosen by hash, so openings and endings weigh no more than the rest.  Rows
+    without text or language, or outside ``usable``, are not used.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if usable is not None:
@@ -45,15 +54,13 @@ def language_dictionaries(
         .select("doc_id")
         .distinct()
     )
-    rows = (
-        known.join(F.broadcast(ids), "doc_id", "left_semi")
-        .select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
-        .collect()
-    )
+    places = F.greatest(F.char_length("text") - sample_chars + 1, F.lit(1))
+    piece = F.substring("text", (F.pmod(F.xxhash64(F.lit("place"), "doc_id"), places) + 1).cast("int"), F.lit(sample_chars))
+    rows = known.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", "doc_id", piece.alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
         texts.setdefault(row.lang, []).append(row.text)
-    return {lang: " ".join(_WORD.findall("\n".join(parts).lower())).encode() for lang, parts in texts.items()}
+    return {lang: letters("\n".join(parts)).encode() for lang, parts in texts.items()}
 
 
 def identify_language(
@@ -82,15 +89,16 @@ def identify_language(
                 known = zstandard.ZstdCompressionDict(
                     dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT
                 )
+                known.precompute_compress(compression_params=plain)
                 cache.append(zstandard.ZstdCompressor(dict_data=known, compression_params=plain))
         return cache
 
     def classify(text: str | None) -> tuple[str, float]:
-        words = _WORD.findall(" ".join(dict.fromkeys((text or "").lower().split())))
+        words = letters(text)
         if not languages or not words:
             return UNDETERMINED, 0.0
-        data = " ".join(words).encode()
-        sizes = sorted((len(c.compress(data)), lang) for c, lang in zip(compressors(), languages))
+        blocks = [words[at : at + BLOCK_CHARS].encode() for at in range(0, len(words), BLOCK_CHARS)]
+        sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for c, lang in zip(compressors(), languages))
         if len(sizes) == 1:
             return sizes[0][1], 1.0
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
