@@ -22,7 +22,8 @@ def repeated_words(found: Column) -> Column:
     """How many words lie in a five-word window that the text holds at least twice.
 
     Each window becomes one number, its hash with its position in the low bits.
-    Sorting puts equal windows next to each other.
+    Sorting puts equal windows next to each other.  A long text leaves few bits
+    for the hash, so the windows found are compared again by their whole hashes.
     """
     nothing = F.lit(0).cast("bigint")
 
@@ -33,15 +34,23 @@ def repeated_words(found: Column) -> Column:
         )
         return F.aggregate(places, start, grow, lambda seen: seen["words"])
 
+    hashed = lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(WINDOW)])
+
+    def same_hash(places: Column) -> Column:
+        ordered = F.sort_array(F.transform(places, lambda at: F.struct(hashed(at.cast("int")).alias("hash"), at.alias("at"))))
+        same = lambda order, i, w: F.coalesce(F.get(order, i)["hash"] == w["hash"], F.lit(False))
+        kept = let(ordered, lambda order: F.filter(order, lambda w, i: same(order, i - 1, w) | same(order, i + 1, w)))
+        return F.sort_array(F.transform(kept, lambda w: w["at"]))
+
     def repeats(windows: Column, bits: Column) -> Column:
         hash_of = lambda window: F.call_function("shiftright", window, bits)
         same = lambda order, i, window: F.coalesce(hash_of(F.get(order, i)) == hash_of(window), F.lit(False))
         kept = lambda order: F.filter(order, lambda w, i: same(order, i - 1, w) | same(order, i + 1, w))
         place = lambda window: window.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1)
-        return covered(F.sort_array(F.transform(let(F.sort_array(windows), kept), place)))
+        alike = F.transform(let(F.sort_array(windows), kept), place)
+        return let(alike, lambda places: F.when(F.size(places) > 0, covered(same_hash(places))).otherwise(nothing))
 
     def windows(text: Column, bits: Column) -> Column:
-        hashed = lambda i: F.xxhash64(*[F.get(text, i + k) for k in range(WINDOW)])
         packed = lambda i: F.call_function("shiftleft", hashed(i), bits).bitwiseOR(i.cast("bigint"))
         return F.transform(F.sequence(F.lit(0), F.size(text) - WINDOW), packed)
 

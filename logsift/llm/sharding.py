@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.frames import read_documents, stored
 
-# Texts are ordered by hash and cut between cells, each an equal part of the hash range.
+# Texts are ordered by hash.  A cell is a part of the hash range, and each step into it splits it by so many bits.
 CELL_BITS = 16
 # Rows of a shard that are numbered in one task, about.
 NUMBERED_TOGETHER = 100_000
@@ -58,16 +59,62 @@ def balanced_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     return cuts
 
 
+@dataclass(frozen=True, order=True)
+class Cell:
+    """Texts whose hashes agree in the first bits: the range of the hashes, bytes, rows, and steps taken into it."""
+
+    first: int
+    last: int
+    size: int
+    rows: int
+    steps: int
+
+
+def _cells(rows: DataFrame, steps: int, within: list[int] | None = None) -> list[Cell]:
+    """Cells after so many steps, only those inside the cells of one step less that ``within`` names."""
+    prefix = lambda step: F.call_function("shiftright", F.col("hash"), F.lit(64 - CELL_BITS * step))
+    part = rows if within is None else rows.where(prefix(steps - 1).isin(within))
+    found = part.groupBy(prefix(steps).alias("cell")).agg(
+        F.min("hash").alias("first"), F.max("hash").alias("last"), F.sum("size").alias("size"), F.count("*").alias("rows")
+    )
+    return [Cell(c["first"], c["last"], c["size"], c["rows"], steps) for c in found.collect()]
+
+
+def text_cells(rows: DataFrame, shards: int) -> list[Cell]:
+    """Cells in order, fine enough that no finer ones would make the largest shard smaller.
+
+    With one byte less than the smallest capacity, filling shards greedily
+    fails.  If each cell that did not fit is a single text, it fails for texts
+    too.  Any other such cell is split, and the search starts again.
+    """
+    cells = sorted(_cells(rows, 1))
+    while True:
+        sizes = np.array([c.size for c in cells], np.int64)
+        totals, at, full = np.concatenate([[0], np.cumsum(sizes)]), 0, []
+        capacity = smallest_capacity(sizes, shards) - 1
+        for _ in range(shards):
+            at = int(_next_cut(totals, at, capacity))
+            full += cells[at : at + 1]
+        coarse = {c for c in full if c.first != c.last}
+        if not coarse:
+            return cells
+        split = [c for c in cells if c not in coarse]
+        for steps in {c.steps for c in coarse}:
+            split += _cells(rows, steps + 1, [c.first >> (64 - CELL_BITS * steps) for c in coarse if c.steps == steps])
+        cells = sorted(split)
+
+
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Shard and place of every document: doc_id, size, text_crc32, shard, slot.
 
     ``size`` is the UTF-8 length of the text (null: none) plus eight bytes.
-    Documents with equal texts share a shard, and the largest shard is as small
-    as the order of the texts' hashes allows.  ``slot`` numbers the rows of a
+    Documents with equal texts form a group, groups are ordered by the hash of
+    the text, and the largest shard is as small as that order allows.  ``slot`` numbers the rows of a
     shard from 0 without gaps.  Only doc_id and text of ``docs`` are used;
     repeated rows each get a slot.
 
-    The driver sees one total per hash cell, however many documents there are.
+    The driver sees totals of parts of the hash range and not of texts, in a
+    number that does not depend on how many documents there are.
     Slots are numbered in many small groups per shard and then moved by the
     number of rows in earlier groups.
     """
@@ -77,15 +124,14 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + 8).cast("bigint").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).cast("int").alias("cell"),
+            F.xxhash64(text).alias("hash"),
         ),
         "text-sizes",
     )
-    cells = rows.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
-    sizes = np.zeros(1 << CELL_BITS, np.int64)
-    sizes[[c.cell for c in cells]] = [c["size"] for c in cells]
-    after = [(F.col("cell") >= cut).cast("int") for cut in balanced_cuts(sizes, shards)]
-    groups = 1 + sum(c["rows"] for c in cells) // (shards * NUMBERED_TOGETHER)
+    cells = text_cells(rows, shards)
+    cuts = [cut for cut in balanced_cuts(np.array([c.size for c in cells], np.int64), shards) if cut < len(cells)]
+    after = [(F.col("hash") >= cells[cut].first).cast("int") for cut in cuts]
+    groups = 1 + sum(c.rows for c in cells) // (shards * NUMBERED_TOGETHER)
     placed = rows.select(
         "doc_id", "size", "text_crc32",
         reduce(add, after, F.lit(0)).alias("shard"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.frames import append_columns, in_training_fold, read_documents, sample_rows
@@ -25,6 +25,12 @@ _WORD = re.compile(r"\w+")
 CONTEXT = 6
 
 
+def lowered_words(text: str | None) -> list[str]:
+    """The words of a text, each in lower case; lower-casing may lengthen a word but never moves the next."""
+    found = _WORD.findall(text or "")
+    return "\n".join(found).lower().split("\n") if found else []
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-weights of the toxic state by word, for all other words, and for state changes."""
@@ -72,7 +78,7 @@ def train_toxicity_model(
     without one show what plain text looks like.  Without both labels the
     model lists no word and scores everything 0.
     """
-    texts = [_WORD.findall((text or "").lower()) for text, _ in rows]
+    texts = [lowered_words(text) for text, _ in rows]
     toxic = [int(label) for _, label in rows]
     listed = sorted(_token_labels(texts, toxic, min_contexts, min_share))
     number = {w: i + 1 for i, w in enumerate(listed)}
@@ -156,15 +162,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     """
 
     def classify(text: str | None) -> tuple[float, list[dict]]:
-        lowered = (text or "").lower()
-        words = _WORD.findall(lowered)
+        words = lowered_words(text)
         places = [i for i, w in enumerate(words) if w in model.words]
         if not places:
             return 0.0, []
         toxic = toxic_marginals(places, [model.words[words[i]] for i in places], len(words), model)
-        source = text if len(lowered) == len(text) else lowered
-        offsets = [m.span() for m in _WORD.finditer(source)] if max(toxic) > 0.5 else []
-        spans = [dict(start=offsets[i][0], end=offsets[i][1]) for i, p in zip(places, toxic) if p > 0.5 and i < len(offsets)]
+        offsets = [m.span() for m in _WORD.finditer(text)] if max(toxic) > 0.5 else []
+        spans = [dict(start=offsets[i][0], end=offsets[i][1]) for i, p in zip(places, toxic) if p > 0.5]
         return float(1 - np.prod([1 - p for p in toxic])), spans
 
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -177,17 +181,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     return append_columns(docs, docs.columns if keep is None else keep, fields, compute)
 
 
-def document_toxicity(spark, data_dir: str, labelled_rows: int = 5000) -> DataFrame:
+def document_toxicity(spark, data_dir: str, labelled_rows: int = 5000, labelled_bytes: int = 100_000_000) -> DataFrame:
     """Toxicity of every document, learned from labels of four fifths of the documents.
 
-    At most ``labelled_rows`` labelled documents are used.  Training and
-    scoring both see whole texts.
+    At most ``labelled_rows`` labelled documents are used, and no more than
+    have ``labelled_bytes`` of text together.  Training and scoring both see
+    whole texts.
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     training = in_training_fold(F.col("doc_id"))
     labels = read_table(spark, data_dir, "labels").where(training & F.col("toxic").isNotNull())
     sample = F.broadcast(sample_rows(labels.select("doc_id", "toxic"), "doc_id", labelled_rows))
-    rows = docs.join(sample, "doc_id").select("text", "toxic", "doc_id")
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    sizes = docs.join(sample, "doc_id").select("doc_id", so_far.alias("bytes")).where(F.col("bytes") <= labelled_bytes)
+    rows = docs.join(sample.join(sizes, "doc_id"), "doc_id").select("text", "toxic", "doc_id")
     model = train_toxicity_model([(r.text, r.toxic) for r in sorted(rows.collect(), key=lambda r: r.doc_id)])
     scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select(
