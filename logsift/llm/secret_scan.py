@@ -35,6 +35,9 @@ ORDINARY = r"\b[A-Za-z][A-Za-z0-9_]{3,14}\b"
 STRETCH = r"[A-Za-z0-9+_-][A-Za-z0-9+/_=-]{18,}[A-Za-z0-9+_=-]"
 # Parts of at most this many characters are too short to tell, and belong to what surrounds them.
 TELLING = 4
+# At least so many characters of a text, up to a place that no secret spans: a character that no pattern has, or a
+# space between a letter or digit and anything but a space, colon or equals sign.
+BLOCK = r"""(?s).{1,2000}(?:(?![^A-Za-z0-9+/_.=:"'\x20-]|(?<=[A-Za-z0-9])\x20[^\x20:=]).)*+"""
 # Character codes 0 to 127 in pairs.
 PAIRS = 1 << 14
 SPANS = "array<struct<start:bigint,place:int,stop:bigint,kind:string>>"
@@ -155,6 +158,28 @@ def _random_spans(text: Column, run: Column, ratios: Column, min_ratio: float) -
     return let(_piece(text, run["start"], run["stop"] - run["start"]), found)
 
 
+def _secrets(text: Column, ratios: Column, min_ratio: float) -> Column:
+    """Spans of known forms and random strings in a text, by start and then by kind."""
+    known = F.concat(*[_spans(text, kind, i, *form) for i, (kind, *form) in enumerate(KNOWN_FORMS)])
+    runs = _spans(text, RANDOM, len(KNOWN_FORMS), CANDIDATE, 0, 20)
+
+    def with_random(spans: Column) -> Column:
+        rest = F.flatten(F.transform(runs, lambda r: _without(r, spans)))
+        random = F.transform(rest, lambda r: _random_spans(text, r, ratios, min_ratio))
+        return F.sort_array(F.concat(spans, F.flatten(random)))
+
+    return let(known, with_random)
+
+
+def _blocks(text: Column) -> Column:
+    """The text in order, cut where no secret is cut.
+
+    Each step works on one block, so a long list of keys takes time in
+    proportion to its length.
+    """
+    return F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0))
+
+
 def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 0.0) -> DataFrame:
     """``docs`` with ``secrets``: the spans of each text, ordered by start and then by kind.
 
@@ -164,16 +189,19 @@ def find_secrets(docs: DataFrame, ratios: Column, min_ratio: float = 0.0) -> Dat
     the spans of known forms leave of a run.  A null text has none.  A column
     called ``secrets`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    known = F.concat(*[_spans(text, kind, i, *form) for i, (kind, *form) in enumerate(KNOWN_FORMS)])
-    runs = _spans(text, RANDOM, len(KNOWN_FORMS), CANDIDATE, 0, 20)
 
-    def with_random(spans: Column) -> Column:
-        rest = F.flatten(F.transform(runs, lambda r: _without(r, spans)))
-        random = F.transform(rest, lambda r: _random_spans(text, r, ratios, min_ratio))
-        return F.sort_array(F.concat(spans, F.flatten(random)))
+    def moved(block: Column, by: Column) -> Column:
+        shifted = lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["place"].alias("place"), (s["stop"] + by).alias("stop"), s["kind"].alias("kind")
+        )
+        return F.transform(_secrets(block, ratios, min_ratio), shifted)
 
-    return docs.withColumn("secrets", let(known, with_random))
+    def located(blocks: Column) -> Column:
+        step = lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + F.char_length(block)))
+        starts = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), step)
+        return let(starts, lambda at: F.flatten(F.transform(blocks, lambda block, i: moved(block, F.get(at, i)))))
+
+    return docs.withColumn("secrets", let(_blocks(F.coalesce("text", F.lit(""))), located))
 
 
 def span_list(spans: Column) -> Column:
@@ -181,22 +209,26 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def redact(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
-    """The columns of ``docs`` without ``secrets``; each span in ``text`` is replaced by ``mask``.
+def redact(docs: DataFrame, ratios: Column, min_ratio: float = 0.0, mask: str = "<secret>") -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by ``mask``.
 
-    Overlapping spans are replaced once.  Texts without spans stay as they are.
+    Secrets are those of ``find_secrets``.  Overlapping ones are replaced once.
+    Texts without secrets, and null, stay as they are.
     """
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-    piece = lambda start, length: F.substring("text", (start + 1).cast("int"), length.cast("int"))
 
-    def step(seen: Column, span: Column) -> Column:
-        before = F.concat(piece(seen["at"], span["start"] - seen["at"]), F.lit(mask))
-        joined = F.when(span["start"] >= seen["at"], F.concat(seen["text"], before)).otherwise(seen["text"])
-        return F.struct(F.greatest(seen["at"], span["stop"]).alias("at"), joined.alias("text"))
+    def masked(block: Column, spans: Column) -> Column:
+        begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+
+        def step(seen: Column, span: Column) -> Column:
+            before = F.concat(_piece(block, seen["at"], span["start"] - seen["at"]), F.lit(mask))
+            joined = F.when(span["start"] >= seen["at"], F.concat(seen["text"], before)).otherwise(seen["text"])
+            return F.struct(F.greatest(seen["at"], span["stop"]).alias("at"), joined.alias("text"))
+
+        rest = lambda seen: F.concat(seen["text"], _piece(block, seen["at"], F.char_length(block) - seen["at"]))
+        return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(block)
 
-    rest = lambda seen: F.concat(seen["text"], piece(seen["at"], F.char_length("text") - seen["at"]))
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, rest)).otherwise(F.col("text"))
-    return docs.withColumn("text", masked).drop("secrets")
+    clean = F.transform(_blocks(F.col("text")), lambda block: let(_secrets(block, ratios, min_ratio), lambda s: masked(block, s)))
+    return docs.withColumn("text", F.array_join(clean, ""))
 
 
 def trained_ratios(docs: DataFrame, training_rows: int = 6000) -> Column:
@@ -205,7 +237,8 @@ def trained_ratios(docs: DataFrame, training_rows: int = 6000) -> Column:
     Strings are learned in capitals too, as keys and identifiers come in both.
     The least ratio lies between the highest of the ordinary strings held out
     and the lowest of the random ones, a little nearer to the ordinary, because
-    a missed secret does more harm than a masked word.
+    a missed secret does more harm than a masked word.  Without held-out
+    secrets there is nothing to learn from, and no string counts as random.
     """
     labelled = labelled_strings(sample_rows(docs.select("doc_id", "text"), "doc_id", training_rows))
     both = F.explode(F.array("value", F.upper("value"))).alias("value")
@@ -213,9 +246,12 @@ def trained_ratios(docs: DataFrame, training_rows: int = 6000) -> Column:
     learned = in_training_fold(F.lower("value"))
     ratios = random_string_ratios(samples.where(learned))
     held_out = samples.where(~learned).select("is_random", _mean_ratio(F.col("value"), ratios).alias("ratio"))
-    tail = lambda part, share: F.coalesce(F.percentile_approx(F.when(part, F.col("ratio")), share, 10_000), F.lit(0.0))
-    ordinary, random, values = held_out.select(tail(~F.col("is_random"), 0.999), tail(F.col("is_random"), 0.01), ratios).first()
-    least = ordinary + 0.4 * (random - ordinary)
+    tail = lambda part, share: F.percentile_approx(F.when(part, F.col("ratio")), share, 10_000)
+    ordinary, random = held_out.select(tail(~F.col("is_random"), 0.999), tail(F.col("is_random"), 0.01)).first()
+    if random is None:
+        return constant_array([-1.0] * PAIRS)
+    values = docs.sparkSession.range(1).select(ratios).first()[0]
+    least = (ordinary or 0.0) + 0.4 * (random - (ordinary or 0.0))
     return constant_array(value - least for value in values)
 
 

@@ -59,7 +59,7 @@ def test_known_secrets_and_random_strings(spark, test_data_root):
     assert spans[0] == "assign:2:43,hex:11:43,random:49:73"
     assert [spans[i] for i in range(1, 6)] == ["assign:10:23", "access:0:22", "", "", ""]
     assert spans[len(texts) - 1] == spans[len(texts) - 2] == ""
-    clean = {r.doc_id: r.text for r in secret_scan.redact(found).collect()}
+    clean = {r.doc_id: r.text for r in secret_scan.redact(df, ratios).collect()}
     assert clean[0] == 'é <secret>" and <secret> end' and clean[3] is None and clean[5] == texts[5]
 
 
@@ -74,7 +74,7 @@ def test_random_keys_of_every_alphabet_and_behind_paths(spark, test_data_root):
     joined = "AKIA" + "B2" * 8 + "/" + "".join(rng.choices(mixed, k=40))
     df = table(spark, [f"see {path}{key} there" for path, key in keys] + plain + [f"see {joined} there"])
     stored = spark.read.parquet(f"{test_data_root}/sf0.1/documents.parquet")
-    found = secret_scan.redact(secret_scan.find_secrets(df, secret_scan.trained_ratios(stored)))
+    found = secret_scan.redact(df, secret_scan.trained_ratios(stored))
     texts = [r.text for r in found.orderBy("doc_id").collect()]
     assert texts[len(keys) :] == plain + ["see <secret>/<secret> there"]
     for i in range(0, len(keys), 100):
@@ -82,6 +82,40 @@ def test_random_keys_of_every_alphabet_and_behind_paths(spark, test_data_root):
     assert sum(text == "see services/export/customers/<secret> there" for text in texts[200:300]) >= 95
 
 
+def plain_spans(text):
+    """Spans of the known forms by Python's regular expressions."""
+    found = []
+    for place, (kind, pattern, group, least) in enumerate(secret_scan.KNOWN_FORMS):
+        found += [(m.start(), place, m.end(), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+    return sorted(found)
+
+
+def test_known_forms_match_plain_expressions_in_long_texts(spark):
+    rng = random.Random(3)
+    # Made-up credentials for the test, in texts long enough for many blocks.
+    parts = ["token", "Secret", "password", " ", "  ", "   ", ":", "=", '"', "'", "abcdef1", "AKIA" + "Q7" * 10, "0a" * 14, "é", "\n", ",", "a b", "." * 9]
+    texts = ["".join(rng.choices(parts, k=size)) for size in [5, 50, 3000, 9000]] + [None, "", "\n" * 5000, "token " + " " * 3000 + "= abcdefgh"]
+    texts += [" ".join(["deadbeef" * 4] * 900), "=".join(["token"] * 2000)]
+    df = table(spark, texts)
+    learned = secret_scan.trained_ratios(df.where("doc_id < 0"))
+    found = {r.doc_id: r for r in secret_scan.find_secrets(df, learned).collect()}
+    clean = {r.doc_id: r.text for r in secret_scan.redact(df, learned).collect()}
+    for i, text in enumerate(texts):
+        spans = plain_spans(text)
+        assert [(s.start, s.place, s.stop, s.kind) for s in found[i].secrets] == spans
+        expected, at = "", 0
+        for start, _, stop, _ in spans:
+            if start >= at:
+                expected += text[at:start] + "<secret>"
+            at = max(at, stop)
+        assert clean[i] == (None if text is None else expected + text[at:])
+
+
+def test_without_labelled_secrets_no_identifier_is_masked(spark):
+    df = table(spark, ["see userAccountSettingsRepository and services/export/customers/reports"] * 30)
+    assert secret_scan.find_secrets(df, secret_scan.trained_ratios(df)).where("size(secrets) > 0").count() == 0
+
+
 def brute_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
@@ -117,12 +151,12 @@ def test_language_by_compression(spark):
     vocabulary = {"aa": "the red fox runs over fields", "bb": "der rote fuchs läuft über felder", "cc": "le renard rouge court partout"}
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(vocabulary[lang].split(), k=30)), lang) for i, lang in enumerate(list(vocabulary) * 20)]
-    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12 !?", "bb"), (92, "fox", None)], "doc_id BIGINT, text STRING, lang STRING")
+    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12 !?", "bb"), (92, "fox", None), (93, "½ ² ①", "aa")], "doc_id BIGINT, text STRING, lang STRING")
     known = language.language_dictionaries(docs)
     assert sorted(known) == ["aa", "bb", "cc"]
     got = {r.doc_id: r for r in language.identify_language(docs, known).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows)
-    assert got[90].lang_pred == got[91].lang_pred == "und" and got[90].rejected and got[91].rejected
+    assert all(got[i].lang_pred == "und" and got[i].rejected for i in (90, 91, 93))
     assert language.identify_language(docs, {}).where("rejected").count() == docs.count()
 
 
@@ -134,8 +168,9 @@ def test_toxic_words_are_learned_and_located(spark):
     rows = [(" ".join(mean()), 1) for _ in range(60)] + [(" ".join(plain(25)), 0) for _ in range(200)]
     model = toxicity.train_toxicity_model(rows)
     assert sorted(model.words) == ["bah", "grr"]
-    docs = table(spark, ["you Grr, you", " ".join(plain(3000)), None, ""])
+    docs = table(spark, ["you Grr, you", " ".join(plain(3000)), None, "", "İİİ Grr"])
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
+    assert [(s.start, s.end) for s in got[4].toxic_spans] == [(4, 7)]
     assert got[0].toxicity > 0.5 and [(s.start, s.end) for s in got[0].toxic_spans] == [(4, 7)]
     assert [got[i].toxicity for i in (1, 2, 3)] == [0, 0, 0]
     assert toxicity.train_toxicity_model([]).words == {}
