@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    masked = secret_scan.redact(secret_scan.find_secrets(docs, secret_scan.trained_ratios(docs)))
+    masked = secret_scan.redact(docs, secret_scan.trained_ratios(docs))
     return masked.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
