@@ -21,6 +21,7 @@ from __future__ import annotations
 import sys
 
 from logsift.incremental import jobs as incremental
+from logsift.incremental.ledger import MAX_FILES
 from logsift.operators import logs
 from logsift.plans import jobs
 from logsift.sinks import histories
@@ -58,7 +59,7 @@ def main(argv: list[str]) -> int:
         n = jobs.word_count_filtered_job(spark, args[0], args[1], patterns, case_sensitive=not lower)
         print(f"input words {n}")
     elif job == "ingest" and len(args) in (2, 3):
-        files = int(args[2]) if len(args) == 3 else 10
+        files = int(args[2]) if len(args) == 3 else MAX_FILES
         query_log = tables.read_query_log(spark, args[0])
         log_files = tables.read_log_files(spark, args[0])
         records = incremental.ingest_log_files(spark, query_log, log_files, args[1], files)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -64,6 +64,21 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _in_batch(files: list[Row]) -> Column:
+    """True for rows of these files, in a form that lets a scan skip what others wrote.
+
+    Files are taken in order of arrival, and every line has its file's arrival
+    time.  The range of those times therefore leaves out the row groups of
+    other batches, which a long list of names cannot do.
+    """
+    named = F.col("log_file").isin([f.log_file for f in files])
+    times = [f.arrived_at for f in files]
+    if None in times:
+        return named
+    first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (min(times), max(times)))
+    return named & (F.col("arrived_at").isNull() | F.col("arrived_at").between(first, last))
+
+
 @dataclass
 class FileLedger:
     spark: SparkSession
@@ -87,7 +102,7 @@ class FileLedger:
         row = self.commits().agg(F.max("batch_id").alias("k")).collect()[0]
         return None if row.k is None else int(row.k)
 
-    def _open_plan(self) -> tuple[int, list[str]] | None:
+    def _open_plan(self) -> tuple[int, list[Row]] | None:
         """A planned batch without a commit, left by a stopped run."""
         last = self.last_committed()
         plans = self.plans()
@@ -96,10 +111,9 @@ class FileLedger:
         row = plans.agg(F.min("batch_id").alias("k")).collect()[0]
         if row.k is None:
             return None
-        files = plans.where(F.col("batch_id") == row.k).select("log_file").collect()
-        return int(row.k), [r.log_file for r in files]
+        return int(row.k), plans.where(F.col("batch_id") == row.k).select("log_file", "arrived_at").collect()
 
-    def _new_plan(self, log_files: DataFrame, max_files: int) -> tuple[int, list[str]] | None:
+    def _new_plan(self, log_files: DataFrame, max_files: int) -> tuple[int, list[Row]] | None:
         done = self.commits().select("log_file")
         pending = log_files.select("log_file", "arrived_at").join(done, "log_file", "left_anti")
         chosen = pending.orderBy("arrived_at", "log_file").limit(max_files).collect()
@@ -111,7 +125,7 @@ class FileLedger:
             [(r.log_file, r.arrived_at, batch_id) for r in chosen], _FILES_SCHEMA
         )
         write_batch(plan.drop("batch_id"), self.plans_path, batch_id)
-        return batch_id, [r.log_file for r in chosen]
+        return batch_id, chosen
 
     def run_once(
         self,
@@ -127,8 +141,7 @@ class FileLedger:
         if plan is None:
             return 0
         batch_id, files = plan
-        # File names as literals reach the scan, which skips the row groups of other files.
-        of_batch = F.col("log_file").isin(files)
+        of_batch = _in_batch(files)
         process(query_log.where(of_batch & is_visible_file(F.col("log_file"))), batch_id)
         write_batch(log_files.where(of_batch).select("log_file", "arrived_at"), self.commits_path, batch_id)
         return len(files)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logsift.operators import logs, summary, words
-from logsift.session import fresh_work_dir
+from logsift.session import stored
 from logsift.sinks import text as sinks
 from logsift.sources.text_files import read_lines
 
@@ -58,13 +58,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, for outputs that share it."""
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def search_summary_job(
     spark: SparkSession, input_path: str, output_path: str, shards: int
 ) -> SummaryTotals:
@@ -81,7 +74,7 @@ def search_summary_job(
     out = output_path.rstrip("/")
     if path_exists(spark, out):
         raise FileExistsError(f"output folder {out} already exists")
-    per_user = _kept(summary.user_activity(read_lines(spark, input_path)), "user-activity")
+    per_user = stored(summary.user_activity(read_lines(spark, input_path)), "user-activity")
     sinks.write_sharded(
         per_user.select("user_id", F.lit(0).alias("n")), f"{out}/users", "user_id", "n", shards=shards
     )
@@ -143,6 +136,6 @@ def word_count_filtered_job(
     _require(input_path, "an input path")
     _require(output_path, "an output path")
     patterns = _validated_patterns(spark, skip_patterns) if skip_patterns else []
-    counts = _kept(words.filtered_word_count(read_lines(spark, input_path), case_sensitive, patterns), "word-counts")
+    counts = stored(words.filtered_word_count(read_lines(spark, input_path), case_sensitive, patterns), "word-counts")
     sinks.write_key_values(counts, output_path, "word", "n")
     return counts.agg(F.sum("n")).first()[0] or 0

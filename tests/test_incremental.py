@@ -12,6 +12,7 @@ from logsift.incremental import jobs
 from logsift.incremental.counts import CountTable, _parts
 from logsift.incremental.ledger import FileLedger, write_batch
 from logsift.operators import logs, summary, words
+from logsift.sources.tables import read_log_files, read_query_log
 
 # Made-up deliveries: three visible files, a hidden partial copy, an empty file.
 FILES = {
@@ -134,3 +135,21 @@ def test_nothing_to_do_is_a_no_op(spark, scratch):
     ledger = FileLedger(spark, scratch)
     ledger.run_all(query_log, log_files, lambda lines, k: None, max_files=10)
     assert ledger.run_once(query_log, log_files, lambda lines, k: None, max_files=10) == 0
+
+
+def test_a_batch_reads_only_its_range_of_arrivals(spark, scratch, test_data_root):
+    query_log = read_query_log(spark, f"{test_data_root}/sf0.1")
+    log_files = read_log_files(spark, f"{test_data_root}/sf0.1")
+    plans, counts = [], []
+
+    def process(lines, batch_id):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        counts.append(lines.count())
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    taken = FileLedger(spark, scratch).run_once(query_log, log_files, process, max_files=15)
+    times = [r.arrived_at for r in log_files.orderBy("arrived_at", "log_file").limit(taken).collect()]
+    assert taken == 15 and f"LessThanOrEqual(arrived_at,{max(times).isoformat()}" in plans[0].split("PushedFilters")[1]
+    files = [r.log_file for r in log_files.orderBy("arrived_at", "log_file").limit(taken).collect()]
+    visible = [f for f in files if not f.startswith(("_", "."))]
+    assert counts == [query_log.where(query_log.log_file.isin(visible)).count()]
