@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.frames import append_columns, stored
+from logsift.llm.frames import append_columns
 from logsift.llm.vectors import is_finite_vector, matrix, reduced
+from logsift.session import stored
 from logsift.sources.tables import read_table
 
 LEAF = 4

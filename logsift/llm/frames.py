@@ -1,4 +1,4 @@
-"""Shared steps of the training-data operators: tables, stored results, samples, Arrow batches."""
+"""Shared steps of the training-data operators: tables, samples, Arrow batches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.session import fresh_work_dir
 from logsift.sources.tables import read_table
 
 
@@ -17,17 +16,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps read the files, so a lost executor costs only its unfinished
-    tasks and nothing upstream is computed twice.
-    """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_training_fold(key: Column, folds: int = 5) -> Column:
     """False for the fifth of the rows that is held out, by the CRC-32 of the key's text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds != 0

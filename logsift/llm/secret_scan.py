@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.frames import in_training_fold, read_documents, sample_rows, stored
+from logsift.llm.frames import in_training_fold, read_documents, sample_rows
 from logsift.llm.text_columns import constant_array, let, log_ratios
+from logsift.session import stored
 
 # Kind, pattern, the group that holds the secret, and its least length, in the order of equal starts.
 KNOWN_FORMS = [

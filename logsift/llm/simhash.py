@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected_components
-from logsift.llm.frames import append_columns, read_documents, stored
+from logsift.llm.frames import append_columns, read_documents
+from logsift.session import stored
 
 BITS = 64
 HASH_SEED = 42

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.bidiagonal import right_singular_vectors
-from logsift.llm.frames import append_columns, stored
+from logsift.llm.frames import append_columns
 from logsift.llm.vectors import is_finite_vector, matrix, reduced
+from logsift.session import stored
 from logsift.sources.tables import read_table
 
 # Components with less of the largest variance than this are rounding and not directions of the data.
