@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import decontamination, language, packing, secret_scan, simhash
-from logsift.llm.frames import in_training_fold, read_documents, stored
+from logsift.llm.frames import in_training_fold, read_documents
+from logsift.session import stored
 from logsift.sources.tables import read_table
 
 
