@@ -179,8 +179,12 @@ def validate_skip_patterns(skip_lists: DataFrame) -> DataFrame:
     )
 
 
+# Patterns travel with the counting plan, so a list may have this many at most.
+MAX_PATTERNS = 20_000
+
+
 class InvalidSkipList(ValueError):
-    """A skip list that names no list or holds a pattern that does not compile."""
+    """A skip list that names no list, is too long or holds a pattern that does not compile."""
 
 
 def resolve_skip_list(skip_lists: DataFrame, list_name: str) -> list[str]:
@@ -197,10 +201,13 @@ def resolve_skip_list(skip_lists: DataFrame, list_name: str) -> list[str]:
         .withColumn("valid", pattern_compiles(F.col("pattern")))
         .orderBy("position")
         .select("pattern", "valid")
+        .limit(MAX_PATTERNS + 1)
         .collect()
     )
     if not ordered:
         raise InvalidSkipList(f"unknown skip list {list_name!r}")
+    if len(ordered) > MAX_PATTERNS:
+        raise InvalidSkipList(f"skip list {list_name!r} has more than {MAX_PATTERNS} patterns")
     bad = [r.pattern for r in ordered if not r.valid]
     if bad:
         shown = ", ".join(repr(p) for p in bad[:5])

@@ -263,6 +263,66 @@ QUERY_TERM_COUNT_SQL = (
    FROM records WHERE query IS NOT NULL) GROUP BY term"""
 )
 
+# Records with a usable query time: the exact shape, a real date from year 1 on
+# and a real time of day.
+TIMED_CTES = (
+    LOG_CTES
+    + """, timed AS (
+  SELECT log_file, user_id, query, is_click, TRY_CAST(query_time AS TIMESTAMP) AS moment FROM records
+  WHERE regexp_full_match(query_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    AND NOT prefix(query_time, '0000') AND TRY_CAST(query_time AS TIMESTAMP) IS NOT NULL
+)"""
+)
+
+UNUSUAL_SEARCH_DAYS_SQL = (
+    TIMED_CTES
+    + """, days AS (
+  SELECT unnest(generate_series(min(moment)::DATE, max(moment)::DATE, INTERVAL 1 DAY))::DATE AS day FROM timed
+),
+counted AS (
+  SELECT day, count(moment)::BIGINT AS searches FROM days LEFT JOIN timed ON moment::DATE = day GROUP BY day
+),
+compared AS (
+  SELECT c.day, c.searches, median(o.searches)::DOUBLE AS expected
+  FROM counted c LEFT JOIN counted o ON abs(o.day - c.day) IN (7, 14, 21, 28)
+  GROUP BY c.day, c.searches
+)
+SELECT day, searches, expected,
+       coalesce(abs(searches - expected) > 5 * (SELECT median(abs(searches - expected)) FROM compared), false) AS unusual
+FROM compared"""
+)
+
+CLOCKWORK_USERS_SQL = (
+    TIMED_CTES
+    + """, seconds AS (SELECT DISTINCT user_id, epoch(moment)::BIGINT AS moment FROM timed),
+pauses AS (SELECT user_id, moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) AS pause FROM seconds),
+counts AS (SELECT user_id, pause, count(*) AS n FROM pauses WHERE pause IS NOT NULL GROUP BY user_id, pause),
+covered AS (
+  SELECT a.user_id, a.pause, sum(b.n) AS covered
+  FROM counts a JOIN counts b ON a.user_id = b.user_id AND b.pause BETWEEN a.pause AND a.pause + 2
+  GROUP BY a.user_id, a.pause
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY covered DESC, pause) AS place FROM covered)
+SELECT user_id, t.total::BIGINT AS n_intervals, pause::BIGINT AS period_seconds,
+       covered::DOUBLE / t.total::DOUBLE AS regularity
+FROM best JOIN (SELECT user_id, sum(n) AS total FROM counts GROUP BY user_id) t USING (user_id)
+WHERE place = 1 AND t.total >= 20"""
+)
+
+# A file's lines arrive when the file does.
+STREAM_SEARCH_OUTCOMES_SQL = (
+    TIMED_CTES
+    + """, timely AS (
+  SELECT DISTINCT user_id, query, moment, is_click FROM timed JOIN log_files USING (log_file)
+  WHERE arrived_at BETWEEN moment AND moment + INTERVAL 30 DAY
+)
+SELECT s.user_id, s.query, s.moment AS searched_at, min(c.moment) AS clicked_at
+FROM (SELECT DISTINCT user_id, query, moment FROM timely) s
+LEFT JOIN (SELECT * FROM timely WHERE is_click) c
+  ON c.user_id = s.user_id AND c.query = s.query AND c.moment BETWEEN s.moment AND s.moment + INTERVAL 10 MINUTE
+GROUP BY s.user_id, s.query, s.moment"""
+)
+
 # Requests joined to matching lines through lower-cased keys.
 USER_HISTORIES_REQUESTED_SQL = (
     LOG_CTES
@@ -354,6 +414,8 @@ ORACLE_SQL = {
     "clicks_per_rank": CLICKS_PER_RANK_SQL,
     "top_queries": TOP_QUERIES_SQL,
     "query_term_count": QUERY_TERM_COUNT_SQL,
+    "unusual_search_days": UNUSUAL_SEARCH_DAYS_SQL,
+    "clockwork_users": CLOCKWORK_USERS_SQL,
     "user_histories_requested": USER_HISTORIES_REQUESTED_SQL,
     "history_request_sizes": HISTORY_REQUEST_SIZES_SQL,
     "unmatched_history_requests": UNMATCHED_HISTORY_REQUESTS_SQL,
@@ -381,4 +443,5 @@ ORACLE_SQL = {
     "stream_quarantine_invalid_lines": QUARANTINE_INVALID_LINES_SQL,
     "stream_non_com_search_count": NON_COM_SEARCH_COUNT_SQL,
     "stream_corpus_word_count": CORPUS_WORD_COUNT_SQL,
+    "stream_search_outcomes": STREAM_SEARCH_OUTCOMES_SQL,
 }

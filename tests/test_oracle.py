@@ -9,6 +9,7 @@ import pytest
 
 from logsift.plans import catalog
 from logsift.plans.catalog_sql import ORACLE_SQL
+from logsift.streaming import jobs, outcomes
 
 TABLES = ["query_log", "log_files", "text_corpus", "skip_lists", "history_requests"]
 INCREMENTAL = {
@@ -52,5 +53,6 @@ def test_incremental_job_ends_at_reference_result(spark, test_data_root, name):
     assert _spark(spark, data_dir, name) == _duck(data_dir, ORACLE_SQL[name])
 
 
-def test_every_oracle_names_a_query():
-    assert BATCH and set(ORACLE_SQL) >= set(BATCH)
+def test_every_reference_sql_names_a_query():
+    streams = {**vars(jobs), **vars(outcomes)}
+    assert [name for name in ORACLE_SQL if not callable(getattr(catalog, name, streams.get(name)))] == []

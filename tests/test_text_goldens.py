@@ -164,3 +164,11 @@ def test_skip_lists_of_any_length_act_in_order(spark, count):
     for pattern in patterns:
         expected = re.sub(pattern, "", expected)
     assert words.remove_patterns(lines_df(spark, [line, ""]), patterns).collect()[0].line == expected
+
+
+def test_a_skip_list_too_long_for_a_plan_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(words, "MAX_PATTERNS", 3)
+    table = skip_table(spark, [("long", i, f"p{i}") for i in range(4)] + [("short", i, f"p{i}") for i in range(3)])
+    assert len(words.resolve_skip_list(table, "short")) == 3
+    with pytest.raises(words.InvalidSkipList, match="more than 3"):
+        words.resolve_skip_list(table, "long")
