@@ -23,13 +23,14 @@ def unusual_search_days(records: DataFrame, threshold: float = 5) -> DataFrame:
 
     The usual number is the median of the same weekday in the four weeks before
     and after.  A day is unusual if it is further from that than ``threshold``
-    times the median distance of all days.  Searches are counted per day first,
-    so what is compared grows with the calendar and not with the log.
+    times the median distance of all days.  Searches are counted per second and
+    day first, so what is compared grows with the calendar and not with the log.
     """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
-    searched = records.select(F.to_date(L.query_timestamp(F.col("query_time"))).alias("day"))
-    counted = searched.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("searches"))
+    seconds = records.groupBy("query_time").agg(F.count(F.lit(1)).alias("searches"))
+    searched = seconds.select(F.to_date(L.query_timestamp(F.col("query_time"))).alias("day"), "searches")
+    counted = searched.where(F.col("day").isNotNull()).groupBy("day").agg(F.sum("searches").alias("searches"))
     calendar = counted.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
         F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).cast("bigint").alias("searches")
     )
@@ -57,7 +58,8 @@ def clockwork_users(records: DataFrame, min_intervals: int = 20, jitter_seconds:
     if min_intervals < 1 or jitter_seconds < 0:
         raise ValueError("min_intervals must be at least 1 and jitter_seconds must not be negative")
     at = L.query_timestamp(F.col("query_time"))
-    times = records.select("user_id", L.epoch_seconds(at).alias("at")).where(F.col("at").isNotNull()).distinct()
+    times = records.select("user_id", "query_time").distinct().select("user_id", at.alias("at"))
+    times = times.where(F.col("at").isNotNull()).select("user_id", L.epoch_seconds(F.col("at")).alias("at"))
     pause = F.col("at") - F.lag("at").over(Window.partitionBy("user_id").orderBy("at"))
     pauses = times.select("user_id", pause.alias("pause")).where(F.col("pause").isNotNull())
     counts = pauses.groupBy("user_id", "pause").agg(F.count(F.lit(1)).alias("n"))

@@ -12,21 +12,40 @@ from logsift.session import stored
 def session_steps(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """(user_id, session, place, query): each session's searches in order, a repeated query only once in a row.
 
-    ``session`` is the time the session starts.  Equal searches of one second
-    are one, so repeated and re-sent lines change nothing, and the busiest
-    user's rows grow with the time that the log spans.
+    ``session`` is the time the session starts, and ``place`` orders the
+    searches of a user.  Equal searches of one second are one, so repeated and
+    re-sent lines change nothing.  Searches are put in order within each hour of
+    a user, and only the hours are then followed from one to the next, so the
+    busiest user is spread over as many tasks as they have hours.
     """
     if gap_minutes <= 0:
         raise ValueError("gap_minutes must be positive")
     at = L.query_timestamp(F.col("query_time"))
-    timed = records.select("user_id", at.alias("at"), "query").where(F.col("at").isNotNull()).distinct()
-    in_order = Window.partitionBy("user_id").orderBy("at", "query")
-    before = F.lag(F.struct("at", "query")).over(in_order)
-    followed = timed.withColumns({"before": before, "place": F.row_number().over(in_order)})
+    timed = records.select("user_id", "query_time", "query").distinct()
+    timed = timed.select("user_id", at.alias("at"), "query").where(F.col("at").isNotNull())
+    timed = timed.withColumn("hour", F.floor(L.epoch_seconds(F.col("at")) / 3600))
+
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("at", "query")
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    search = F.struct("at", "query")
+    ends = timed.groupBy("user_id", "hour").agg(F.max(search).alias("last"))
+    ends = ends.select("user_id", "hour", F.lag("last").over(by_hour).alias("earlier"))
+    followed = timed.join(ends, ["user_id", "hour"]).withColumn("before", F.coalesce(F.lag(search).over(in_hour), "earlier"))
     near = F.coalesce(F.col("at") - F.col("before.at") <= L.minutes(gap_minutes), F.lit(False))
-    session = F.last(F.when(~near, F.col("at")), ignorenulls=True).over(in_order)
-    steps = followed.withColumns({"session": session, "same": near & (F.col("before.query") == F.col("query"))})
-    return steps.where(~F.col("same")).select("user_id", "session", "place", "query")
+    steps = followed.select(
+        "user_id",
+        "hour",
+        "query",
+        (F.col("hour") * 2**32 + F.row_number().over(in_hour)).alias("place"),
+        (near & (F.col("before.query") == F.col("query"))).alias("same"),
+        F.last(F.when(~near, F.col("at")), ignorenulls=True).over(in_hour).alias("opened"),
+    )
+    opened = steps.groupBy("user_id", "hour").agg(F.max("opened").alias("opened"))
+    still_open = F.last("opened", ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    carried = opened.select("user_id", "hour", still_open.alias("carried"))
+    return steps.where(~F.col("same")).join(carried, ["user_id", "hour"]).select(
+        "user_id", F.coalesce("opened", "carried").alias("session"), "place", "query"
+    )
 
 
 def frequent_sequences(steps: DataFrame, min_users: int = 10) -> DataFrame:
