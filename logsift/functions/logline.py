@@ -145,9 +145,18 @@ def same_user(key: Column, user_id: Column) -> Column:
 
 
 def query_timestamp(query_time: Column) -> Column:
-    """The query time without a time zone, or null if it is malformed or no real date and time."""
-    well_formed = query_time.rlike(QUERY_TIME_PATTERN) & ~query_time.startswith("0000")
-    return F.when(well_formed, query_time.try_cast("timestamp_ntz"))
+    """The query time without a time zone, or null if it is malformed or no real date and time.
+
+    Spark copies this expression, and those it is made of, into filters that it
+    pushes into the scan.  The text is therefore named once here, inside a list
+    of one, or each line would be cut into fields for every use of it.
+    """
+
+    def parsed(text: Column) -> Column:
+        well_formed = text.rlike(QUERY_TIME_PATTERN) & ~text.startswith("0000")
+        return F.when(well_formed, text.try_cast("timestamp_ntz"))
+
+    return F.get(F.transform(F.array(query_time), parsed), F.lit(0))
 
 
 def week_start(at: Column) -> Column:
