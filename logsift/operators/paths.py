@@ -48,6 +48,35 @@ def session_steps(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
     )
 
 
+def _frequent_pairs(steps: DataFrame, min_users: int) -> DataFrame:
+    """(from, to): queries that follow each other, others between them or not, in sessions of enough users.
+
+    A session with very many queries has far too many pairs to list.  Of the
+    ``min_users`` - 1 users with the most crowded sessions, none is listed: a
+    frequent pair has at least one more user, so the others' sessions show every
+    pair that can be frequent, and only those are looked up in the crowded ones.
+    """
+    # A pair is in a session if its first query comes before the last place of the second.
+    ends = steps.groupBy("user_id", "session", "query").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    crowds = ends.groupBy("user_id", "session").count().groupBy("user_id").agg(F.max("count").alias("queries"))
+    crowded = F.broadcast(crowds.orderBy(F.col("queries").desc(), "user_id").limit(min_users - 1).select("user_id"))
+    firsts = ends.select("user_id", "session", F.col("query").alias("from"), "first")
+    lasts = ends.select("user_id", "session", F.col("query").alias("to"), "last")
+    session = ["user_id", "session"]
+
+    listed = firsts.join(crowded, "user_id", "left_anti").join(lasts, session).where("first < last")
+    possible = stored(listed.groupBy("from", "to").agg(F.count_distinct("user_id").alias("users")), "possible-pairs")
+    looked_up = (
+        firsts.join(crowded, "user_id", "left_semi")
+        .join(possible.select("from", "to"), "from")
+        .join(lasts, [*session, "to"])
+        .where("first < last")
+    )
+    more = looked_up.groupBy("from", "to").agg(F.count_distinct("user_id").alias("users"))
+    users = possible.union(more).groupBy("from", "to").agg(F.sum("users").alias("users"))
+    return users.where(F.col("users") >= min_users).select("from", "to")
+
+
 def frequent_sequences(steps: DataFrame, min_users: int = 10) -> DataFrame:
     """Every sequence of two or more queries that sessions of at least ``min_users`` users contain.
 
@@ -61,18 +90,8 @@ def frequent_sequences(steps: DataFrame, min_users: int = 10) -> DataFrame:
         raise ValueError("min_users must be at least 1")
     users = steps.groupBy("query").agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= min_users)
     steps = stored(steps.join(users.select("query"), "query", "left_semi"), "frequent-steps")
-
-    # A pair is in a session if its first query comes before the last place of the second.
-    ends = steps.groupBy("user_id", "session", "query").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    firsts = ends.select("user_id", "session", F.col("query").alias("from"), "first")
-    lasts = ends.select("user_id", "session", F.col("query").alias("to"), "last")
-    both = firsts.join(lasts, ["user_id", "session"]).where("first < last")
-    pairs = stored(
-        both.groupBy("from", "to").agg(F.count_distinct("user_id").alias("n_users")).where(F.col("n_users") >= min_users)
-        .select("from", "to"),
-        "frequent-pairs",
-    )
-    held = firsts.select("user_id", "session", F.array("from").alias("sequence"), F.col("first").alias("place"))
+    pairs = stored(_frequent_pairs(steps, min_users), "frequent-pairs")
+    held = steps.groupBy("user_id", "session", F.array("query").alias("sequence")).agg(F.min("place").alias("place"))
     results = []
     while True:
         following = (
