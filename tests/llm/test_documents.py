@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -160,6 +161,25 @@ def test_language_by_compression(spark):
     assert language.identify_language(docs, {}).where("rejected").count() == docs.count()
 
 
+def test_long_texts_are_compressed_whole(spark):
+    rng = random.Random(5)
+    made_up = lambda letters: [" ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(400)) for _ in range(2)]
+    known = {"aa": made_up("abcde")[0].encode(), "bb": made_up("cdefg")[0].encode()}
+    texts = [" ".join(rng.choices(known[lang].decode().split(), k=size)) for lang in known for size in (5, 300, 6000)]
+    texts.append(texts[0] * 300 + texts[5])  # only the end of this text tells its language
+
+    def size(text, dictionary):
+        plain = zstandard.ZstdCompressionParameters.from_level(4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False)
+        held = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        blocks = [text[i : i + language.BLOCK_CHARS].encode() for i in range(0, len(text), language.BLOCK_CHARS)]
+        return sum(len(zstandard.ZstdCompressor(dict_data=held, compression_params=plain).compress(b)) for b in blocks)
+
+    got = {r.doc_id: r for r in language.identify_language(table(spark, texts), known).collect()}
+    for i, text in enumerate(texts):
+        least, other = sorted((size(text, dictionary), lang) for lang, dictionary in known.items())
+        assert got[i].lang_pred == least[1] and got[i].score == pytest.approx(1 - least[0] / other[0], abs=0.01)
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(9)
     plain = lambda n: rng.choices([f"w{i}" for i in range(80)], k=n)
