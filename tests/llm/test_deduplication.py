@@ -155,3 +155,36 @@ def test_documents_shorter_than_the_passage_are_compared_whole(spark):
     benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id BIGINT, text STRING")
     found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()
     assert sorted(map(tuple, found)) == [(1, 7, 0, 49, 45 / 46), (2, 7, 0, 48, 44 / 46)]
+
+
+@pytest.mark.parametrize("radius", [0, 7, 15, 23])
+def test_fingerprint_blocks_return_everything_within_the_radius(radius):
+    rng = np.random.default_rng(radius)
+    held = rng.integers(0, 2**64, 300, np.uint64)
+    asked = held[:40].copy()
+    for bit in range(radius):
+        # Flips different bits of each fingerprint, so the last ones lie just within the radius.
+        asked ^= np.uint64(1) << ((np.arange(40, dtype=np.uint64) * np.uint64(5) + np.uint64(bit * 11)) % np.uint64(64))
+    index = decontamination.FingerprintIndex(np.arange(300) + 1000, held, radius)
+    for one in asked:
+        near = [1000 + i for i, other in enumerate(held) if (int(one) ^ int(other)).bit_count() <= radius]
+        assert near and index.within_radius(np.array([one])).tolist() == near
+    assert len(index.within_radius(np.empty(0, np.uint64))) == 0
+
+
+@pytest.mark.parametrize("length, cases", [(9, 500), (50, 500), (400, 200)])
+def test_fingerprints_lose_no_passage_at_the_similarity_limit(length, cases):
+    rng = random.Random(length)
+    items = [(i, " ".join(f"w{rng.randrange(20000)}" for _ in range(length))) for i in range(cases)]
+    index = decontamination.PassageIndex(items, 5, 0.8, 23)
+    shingles = length - 4
+    changed = max(n for n in range(shingles) if (shingles - n) / (shingles + n) >= 0.8)
+    for i, text in items:
+        doc = ["x"] * 5 + text.split()[: length - changed] + ["new"] * (changed + 5)
+        assert [m[0] for m in index.matches(doc)] == [i]
+
+
+def test_passages_are_searched_in_blocks_of_bounded_length():
+    rows = [(1, "a" * 5), (2, "b" * 30), (3, "c"), (4, "d"), (5, "e"), (6, "f")]
+    blocks = list(decontamination._blocks(iter(rows), most_items=3, most_chars=10))
+    assert [[i for i, _ in block] for block in blocks] == [[1], [2], [3, 4, 5], [6]]
