@@ -23,7 +23,8 @@ def session_steps(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
     at = L.query_timestamp(F.col("query_time"))
     timed = records.select("user_id", "query_time", "query").distinct()
     timed = timed.select("user_id", at.alias("at"), "query").where(F.col("at").isNotNull())
-    timed = timed.withColumn("hour", F.floor(L.epoch_seconds(F.col("at")) / 3600))
+    # Several steps below start from these searches; stored, the log is read and cut into fields once.
+    timed = stored(timed.withColumn("hour", F.floor(L.epoch_seconds(F.col("at")) / 3600)), "timed-searches")
 
     in_hour = Window.partitionBy("user_id", "hour").orderBy("at", "query")
     by_hour = Window.partitionBy("user_id").orderBy("hour")
@@ -48,33 +49,29 @@ def session_steps(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
     )
 
 
-def _frequent_pairs(steps: DataFrame, min_users: int) -> DataFrame:
-    """(from, to): queries that follow each other, others between them or not, in sessions of enough users.
+def _crowded_from(sizes: DataFrame, min_users: int) -> int:
+    """The number of steps above which a session is crowded.
 
-    A session with very many queries has far too many pairs to list.  Of the
-    ``min_users`` - 1 users with the most crowded sessions, none is listed: a
-    frequent pair has at least one more user, so the others' sessions show every
-    pair that can be frequent, and only those are looked up in the crowded ones.
+    Fewer than ``min_users`` users have sessions with more steps than that, so
+    every frequent sequence is also in a session that is not crowded.
     """
-    # A pair is in a session if its first query comes before the last place of the second.
-    ends = steps.groupBy("user_id", "session", "query").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    crowds = ends.groupBy("user_id", "session").count().groupBy("user_id").agg(F.max("count").alias("queries"))
-    crowded = F.broadcast(crowds.orderBy(F.col("queries").desc(), "user_id").limit(min_users - 1).select("user_id"))
-    firsts = ends.select("user_id", "session", F.col("query").alias("from"), "first")
-    lasts = ends.select("user_id", "session", F.col("query").alias("to"), "last")
-    session = ["user_id", "session"]
-
-    listed = firsts.join(crowded, "user_id", "left_anti").join(lasts, session).where("first < last")
-    possible = stored(listed.groupBy("from", "to").agg(F.count_distinct("user_id").alias("users")), "possible-pairs")
-    looked_up = (
-        firsts.join(crowded, "user_id", "left_semi")
-        .join(possible.select("from", "to"), "from")
-        .join(lasts, [*session, "to"])
-        .where("first < last")
+    largest = sizes.groupBy("user_id").agg(F.max("steps").alias("steps"))
+    return largest.orderBy(F.col("steps").desc()).limit(min_users).agg(F.coalesce(F.min("steps"), F.lit(0))).first()[0]
+
+
+def _next_places(held: DataFrame, steps: DataFrame) -> DataFrame:
+    """``held`` with ``place`` moved on to the next step that has the sequence's last query.
+
+    Steps and sequences are put in one order, last ones first, so each sequence
+    meets its next step on the way and no pair of them is listed.
+    """
+    session = ["user_id", "session", "crowded"]
+    both = held.select(*session, F.element_at("sequence", -1).alias("query"), "place", "sequence").union(
+        steps.select(*session, "query", "place", F.lit(None).cast("array<string>"))
     )
-    more = looked_up.groupBy("from", "to").agg(F.count_distinct("user_id").alias("users"))
-    users = possible.union(more).groupBy("from", "to").agg(F.sum("users").alias("users"))
-    return users.where(F.col("users") >= min_users).select("from", "to")
+    backwards = Window.partitionBy(*session, "query").orderBy(F.col("place").desc(), F.col("sequence").isNull())
+    following = F.last(F.when(F.col("sequence").isNull(), F.col("place")), ignorenulls=True).over(backwards)
+    return both.select(*session, "sequence", following.alias("place")).where(F.col("sequence").isNotNull())
 
 
 def frequent_sequences(steps: DataFrame, min_users: int = 10) -> DataFrame:
@@ -82,39 +79,52 @@ def frequent_sequences(steps: DataFrame, min_users: int = 10) -> DataFrame:
 
     Sequences grow by one query at a time.  For each session that holds a
     sequence, only the earliest place where it can end is kept, because every
-    longer sequence can be found from there.  A query may follow only if the
-    two last queries are frequent as a pair; a rarer pair cannot be part of a
-    frequent sequence.  Each length is stored before the next one starts.
+    longer sequence can be found from there.  A longer sequence is tried only
+    if it is frequent without its first query, too.
+
+    A session with very many steps holds far too many sequences to list.  The
+    few users with the most crowded sessions cannot make a sequence frequent by
+    themselves, so the other sessions show every sequence that can be frequent,
+    and only those are looked up in the crowded ones.
     """
     if min_users < 1:
         raise ValueError("min_users must be at least 1")
+    steps = stored(steps, "session-steps")
     users = steps.groupBy("query").agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= min_users)
-    steps = stored(steps.join(users.select("query"), "query", "left_semi"), "frequent-steps")
-    pairs = stored(_frequent_pairs(steps, min_users), "frequent-pairs")
-    held = steps.groupBy("user_id", "session", F.array("query").alias("sequence")).agg(F.min("place").alias("place"))
+    steps = steps.join(users.select("query"), "query", "left_semi")
+    sizes = stored(steps.groupBy("user_id", "session").agg(F.count(F.lit(1)).alias("steps")).where("steps > 1"), "session-sizes")
+    crowded = (F.col("steps") > _crowded_from(sizes, min_users)).alias("crowded")
+    steps = stored(steps.join(sizes.select("user_id", "session", crowded), ["user_id", "session"]), "frequent-steps")
+
+    session = ["user_id", "session", "crowded"]
+    # A query can still follow a place if its last step in the session comes later.
+    ends = steps.groupBy(*session, "query").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ends = stored(ends, "session-queries")
+    lasts = ends.select(*session, F.col("query").alias("to"), "last")
+    held = ends.select(*session, F.array("query").alias("sequence"), F.col("first").alias("place"))
+    longer = F.concat("sequence", F.array("to")).alias("sequence")
     results = []
     while True:
-        following = (
-            held.withColumn("from", F.element_at("sequence", -1))
-            .join(pairs, "from")
-            .join(steps.select("user_id", "session", F.col("query").alias("to"), F.col("place").alias("next")), ["user_id", "session", "to"])
-            .where("next > place")
-            .groupBy("user_id", "session", "sequence", "to")
-            .agg(F.min("next").alias("place"))
-        )
-        longer = following.select(
-            "user_id", "session", F.concat("sequence", F.array("to")).alias("sequence"), "place"
-        )
-        longer = stored(longer, "sequences")
-        counts = longer.groupBy("sequence").agg(
+        listed = held.where("NOT crowded").join(lasts, session).where("place < last").select(*session, longer, "place")
+        if results:
+            ending = F.slice("sequence", 2, len(results) + 1).alias("ending")
+            known = results[-1].select(F.col("sequence").alias("ending"))
+            listed = listed.withColumn("ending", ending).join(known, "ending", "left_semi").drop("ending")
+        listed = stored(listed, "sequences")
+        possible = listed.select(
+            F.slice("sequence", 1, len(results) + 1).alias("sequence"), F.element_at("sequence", -1).alias("to")
+        ).distinct()
+        looked_up = held.where("crowded").join(possible, "sequence").join(lasts, [*session, "to"]).where("place < last")
+        found = listed.union(stored(looked_up.select(*session, longer, "place"), "crowded-sequences"))
+        counts = found.groupBy("sequence").agg(
             F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_sessions")
         )
         frequent = stored(counts.where(F.col("n_users") >= min_users), "frequent-sequences")
         results.append(frequent)
         if frequent.isEmpty():
             break
-        held = longer.join(frequent.select("sequence"), "sequence", "left_semi")
-    found = results[0]
+        held = stored(_next_places(found.join(frequent.select("sequence"), "sequence", "left_semi").select(*found.columns), steps), "held-sequences")
+    every = results[0]
     for more in results[1:]:
-        found = found.union(more)
-    return found
+        every = every.union(more)
+    return every

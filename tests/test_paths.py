@@ -52,3 +52,14 @@ def test_sequences_match_every_subsequence(spark, min_users, gap):
 def test_no_searches_have_no_sequences(spark):
     steps = paths.session_steps(spark.createDataFrame([], RECORDS))
     assert paths.frequent_sequences(steps).count() == 0
+
+
+def test_a_sequence_moves_on_to_the_next_step_alone(spark):
+    # One endless made-up session: "a" at every even place, "b" at every odd one.
+    steps = spark.range(4000).selectExpr("'1' AS user_id", "0 AS session", "true AS crowded", "id AS place", "if(id % 2 = 0, 'a', 'b') AS query")
+    held = spark.createDataFrame(
+        [("1", 0, True, ["b", "a"], 7), ("1", 0, True, ["a", "a"], 8), ("1", 0, True, ["a", "b"], 0)],
+        "user_id STRING, session INT, crowded BOOLEAN, sequence ARRAY<STRING>, place BIGINT",
+    )
+    moved = paths._next_places(held, steps)
+    assert sorted((r.sequence, r.place) for r in moved.collect()) == [(["a", "a"], 10), (["a", "b"], 1), (["b", "a"], 8)]
