@@ -71,3 +71,8 @@ def test_file_job_summary_is_one_pass(spark):
     per_user = summary.user_activity(lines)
     text = plan_text(per_user)
     assert text.count("Exchange") == 1
+
+
+def test_a_line_is_cut_once_for_all_its_uses(spark, data_dir):
+    text = plan_text(logs.log_records(logs.log_lines(tables.read_query_log(spark, data_dir))).where("query_time > ''"))
+    assert text.count("substring_index(substr(") == 1
