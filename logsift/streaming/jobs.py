@@ -184,7 +184,7 @@ def _valid_timed(query_log: DataFrame) -> DataFrame:
     lines = logs.log_lines(query_log, "arrived_at")
     kv = logs.with_field_count(logs.valid_only(logs.key_values(lines)))
     at = L.query_timestamp(F.get(L.split_fields(F.col("value")), 1))
-    timed = kv.withColumn("at", at).where(F.col("at") <= F.coalesce("arrived_at", "at"))
+    timed = logs.computed_once(kv, at=at).where(F.col("at") <= F.coalesce("arrived_at", "at"))
     return timed.select(
         F.col("key").alias("user_id"), L.is_click(F.col("n_fields")).alias("is_click"), as_instant(F.col("at")).alias("event_time")
     )

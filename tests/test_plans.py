@@ -7,6 +7,7 @@ import pytest
 from logsift.operators import logs, summary, words
 from logsift.plans import catalog
 from logsift.sources import tables
+from logsift.streaming import jobs, outcomes
 
 
 def plan_text(df) -> str:
@@ -75,4 +76,10 @@ def test_file_job_summary_is_one_pass(spark):
 
 def test_a_line_is_cut_once_for_all_its_uses(spark, data_dir):
     text = plan_text(logs.log_records(logs.log_lines(tables.read_query_log(spark, data_dir))).where("query_time > ''"))
-    assert text.count("substring_index(substr(") == 1
+    assert text.count("EndsWith(line") == 1
+
+
+def test_streams_parse_a_query_time_once(spark, data_dir):
+    log = tables.read_query_log(spark, data_dir)
+    assert plan_text(jobs._valid_timed(log)).count("as timestamp_ntz") == 1
+    assert plan_text(outcomes._timely_searches(log, 30)).count("as timestamp_ntz") == 1
