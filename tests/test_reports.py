@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from helpers import log_table
 from logsift.operators import deliveries, logs, release, searches, words
+from logsift.plans import catalog
 from logsift.sinks import requests as request_sink
 
 
@@ -105,6 +106,34 @@ def test_each_request_has_its_own_output(spark, scratch):
         request_sink.write_request_histories(answers, path)
 
 
+def test_requests_for_one_user_get_full_copies(spark, scratch):
+    # Made-up requests: a repeated one, one id with two users, one without an id, and one without an answer.
+    rows = [(-1, "Guest", "a\t\tb"), (-1, "Guest", "a\t\tb"), (5, "7", "x y")]
+    answers = spark.createDataFrame(rows, "request_id BIGINT, user_id STRING, record STRING")
+    request_sink.write_request_histories(answers, f"{scratch}/once")
+    asked = [(1, -1), (2, -1), (2, -1), (3, -1), (3, 5), (None, 5), (4, 6)]
+    copies = spark.createDataFrame(asked, "request_id BIGINT, copy_of BIGINT")
+    request_sink.copy_request_histories(f"{scratch}/once", copies, f"{scratch}/answers")
+    got = request_sink.read_request_histories(spark, f"{scratch}/answers").collect()
+    expect = [(request, *row[1:]) for request, answer in asked for row in rows if row[0] == answer]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expect))
+    with pytest.raises(FileExistsError):
+        request_sink.copy_request_histories(f"{scratch}/once", copies, f"{scratch}/answers")
+
+
+def test_a_history_asked_for_often_is_laid_out_once(spark, scratch):
+    log_table(spark, {"a.tsv": [f"7\tred shoes {i % 50}\t2026-03-01 10:00:00" for i in range(2000)]}).write.parquet(
+        f"{scratch}/query_log.parquet"
+    )
+    asked = spark.range(40).selectExpr("id AS request_id", "'7' AS user_id", "TIMESTAMP_NTZ'2026-04-01' AS requested_at", "'me' AS requested_by")
+    asked.write.parquet(f"{scratch}/history_requests.parquet")
+    answers = catalog.request_history_export(spark, scratch)
+    assert answers.count() == 80_000
+    plain = answers.selectExpr("sum(length(user_id) + length(record) + 2)").first()[0]
+    stored = spark.read.format("binaryFile").load(answers.inputFiles()[0].rpartition("/request_id=")[0])
+    assert stored.selectExpr("sum(length)").first()[0] < plain / 10
+
+
 def test_requests_without_answers_give_an_empty_export(spark, scratch):
     nothing = spark.createDataFrame([], "request_id BIGINT, user_id STRING, record STRING")
     request_sink.write_request_histories(nothing, f"{scratch}/answers")
