@@ -79,6 +79,12 @@ def test_a_line_is_cut_once_for_all_its_uses(spark, data_dir):
     assert text.count("EndsWith(line") == 1
 
 
+def test_a_record_is_made_once_for_all_its_requests(spark, data_dir):
+    plan = plan_text(catalog.user_histories_requested(spark, data_dir))
+    made, generated = plan.index("AS record#"), plan.index("record, record#")
+    assert plan.index("Join") < generated < made
+
+
 def test_streams_parse_a_query_time_once(spark, data_dir):
     log = tables.read_query_log(spark, data_dir)
     assert plan_text(jobs._valid_timed(log)).count("as timestamp_ntz") == 1
