@@ -21,14 +21,12 @@ VALID_KEY_PATTERN = r"\A[0-9]+\z"
 # A query time of the exact shape 'YYYY-MM-DD HH:MM:SS' (ASCII digits).
 QUERY_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# A web address that counts as '.com'-like: http:// or https:// in lower case,
-# then at least one character, then 'com'.  The dot before 'com' is any
-# character, so 'telecom.example.net' matches too.
-COM_URL_PATTERN = r"https?://.+com"
-
-# Characters that a Java regular-expression dot does not match: LF, CR, NEL,
-# LINE SEPARATOR and PARAGRAPH SEPARATOR.  A line holding one is never a com line.
-LINE_TERMINATOR_PATTERN = "[\\n\\r\\u0085\\u2028\\u2029]"
+# A line with a web address that counts as '.com'-like: http:// or https:// in
+# lower case, then at least one character, then 'com'.  The dot before 'com' is
+# any character, so 'telecom.example.net' matches too.  The pattern spans the
+# whole line, and a dot matches none of LF, CR, NEL, LINE SEPARATOR and
+# PARAGRAPH SEPARATOR, so a line holding one of them is never a com line.
+COM_LINE_PATTERN = r"\A.*https?://.+com.*\z"
 
 _MAX_LENGTH = 2**31 - 1
 
@@ -131,12 +129,12 @@ def query_day(query_time: Column) -> Column:
 
 
 def is_com_line(line: Column) -> Column:
-    """True when the line holds a .com-like web address and no line terminator."""
-    return (
-        line.contains("://")
-        & line.rlike(COM_URL_PATTERN)
-        & ~line.rlike(LINE_TERMINATOR_PATTERN)
-    )
+    """True when the line holds a .com-like web address and no line terminator.
+
+    Spark repeats the cleaning of the line for every use of it in a filter, so
+    one pattern decides both.
+    """
+    return line.contains("://") & line.rlike(COM_LINE_PATTERN)
 
 
 def same_user(key: Column, user_id: Column) -> Column:

@@ -156,6 +156,10 @@ def test_com_lines(spark):
         "1\tq\tt\t1\thttp://com": False,
         f"1\ta{LS}\tt\t1\thttp://example.com": False,
         "1\ta\x85\tt\t1\thttp://example.com": False,
+        "1\tq\tt\t1\thttp://example.com\n": False,
+        "1\tq\tt\t1\thttp://example.com/a\u2029b": False,
+        "1\tq\tt\t1\thttp://a.org http://b.com c": True,
+        "": False,
     }
     df = lines_df(spark, list(cases))
     got = {r.line for r in summary.non_com_lines(df).collect()}

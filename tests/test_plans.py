@@ -79,6 +79,11 @@ def test_a_line_is_cut_once_for_all_its_uses(spark, data_dir):
     assert text.count("EndsWith(line") == 1
 
 
+def test_a_com_line_is_matched_once(spark, data_dir):
+    text = plan_text(catalog.non_com_search_count(spark, data_dir))
+    assert text.split("FileScan")[0].count("RLIKE") == 1
+
+
 def test_a_record_is_made_once_for_all_its_requests(spark, data_dir):
     plan = plan_text(catalog.user_histories_requested(spark, data_dir))
     made, generated = plan.index("AS record#"), plan.index("record, record#")
