frequent_query_sequences: put searches in order with one shuffle and one join

Symptom: finding sessions read the stored searches twice and shuffled every query text four times.
Evidence: over 2.8 million log lines the query read 23.6 million rows in 50 scans and shuffled 1,051 MB; one join of searches with their hours was planned twice.
Fix: the gaps within an hour are found first, and only each hour's first search is then matched with the hours before it, so one shuffle and one join do; the steps are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1766 -> 1521 s, shuffle 8.29 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.10 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 8852 -> 6994 s, shuffle 57.84 -> 40.39 GB, spill 0.59 -> 0.26 GB, read 23.38 -> 20.40 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 2114 -> 973 MB; with hot keys, at 1 GB of input CPU 1795 -> 1406 s, shuffle 8.29 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.10 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
@@ -25,27 +25,46 @@ def session_steps(records: DataFrame, gap_minutes: float = 30) -> DataFrame:
     timed = timed.select("user_id", at.alias("at"), "query").where(F.col("at").isNotNull())
     # Several steps below start from these searches; stored, the log is read and cut into fields once.
     timed = stored(timed.withColumn("hour", F.floor(L.epoch_seconds(F.col("at")) / 3600)), "timed-searches")
+    # Stated here, the filters of the join below are the same for both of its sides, which then share one shuffle.
+    timed = timed.where(F.col("user_id").isNotNull() & F.col("hour").isNotNull())
+
+    def near(at: Column, before: Column) -> Column:
+        return F.coalesce(at - before <= L.minutes(gap_minutes), F.lit(False))
 
     in_hour = Window.partitionBy("user_id", "hour").orderBy("at", "query")
     by_hour = Window.partitionBy("user_id").orderBy("hour")
     search = F.struct("at", "query")
-    ends = timed.groupBy("user_id", "hour").agg(F.max(search).alias("last"))
-    ends = ends.select("user_id", "hour", F.lag("last").over(by_hour).alias("earlier"))
-    followed = timed.join(ends, ["user_id", "hour"]).withColumn("before", F.coalesce(F.lag(search).over(in_hour), "earlier"))
-    near = F.coalesce(F.col("at") - F.col("before.at") <= L.minutes(gap_minutes), F.lit(False))
-    steps = followed.select(
+    followed = timed.withColumns(
+        {
+            "number": F.row_number().over(in_hour),
+            "before_at": F.lag("at").over(in_hour),
+            "before_query": F.lag("query").over(in_hour),
+        }
+    )
+    close = near(F.col("at"), F.col("before_at"))
+    opens = F.when((F.col("number") > 1) & ~close, F.col("at"))
+    followed = followed.withColumn("opened", F.last(opens, ignorenulls=True).over(in_hour))
+
+    # Only the first search of an hour depends on the hours before it.
+    hours = followed.groupBy("user_id", "hour").agg(
+        F.min(search).alias("first"), F.max(search).alias("last"), F.max("opened").alias("reopened")
+    )
+    hours = hours.withColumn("earlier", F.lag("last").over(by_hour))
+    continued = near(F.col("first.at"), F.col("earlier.at"))
+    newest = F.coalesce("reopened", F.when(~continued, F.col("first.at")))
+    carried = F.last(newest, ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(
         "user_id",
         "hour",
-        "query",
-        (F.col("hour") * 2**32 + F.row_number().over(in_hour)).alias("place"),
-        (near & (F.col("before.query") == F.col("query"))).alias("same"),
-        F.last(F.when(~near, F.col("at")), ignorenulls=True).over(in_hour).alias("opened"),
+        F.when(continued, carried).otherwise(F.col("first.at")).alias("session"),
+        (continued & (F.col("earlier.query") == F.col("first.query"))).alias("repeated"),
     )
-    opened = steps.groupBy("user_id", "hour").agg(F.max("opened").alias("opened"))
-    still_open = F.last("opened", ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
-    carried = opened.select("user_id", "hour", still_open.alias("carried"))
-    return steps.where(~F.col("same")).join(carried, ["user_id", "hour"]).select(
-        "user_id", F.coalesce("opened", "carried").alias("session"), "place", "query"
+    same = F.when(F.col("number") == 1, F.col("repeated")).otherwise(close & (F.col("before_query") == F.col("query")))
+    return followed.join(hours, ["user_id", "hour"]).where(~same).select(
+        "user_id",
+        F.coalesce("opened", "session").alias("session"),
+        (F.col("hour") * 2**32 + F.col("number")).alias("place"),
+        "query",
     )
 
 

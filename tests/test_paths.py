@@ -54,6 +54,29 @@ def test_no_searches_have_no_sequences(spark):
     assert paths.frequent_sequences(steps).count() == 0
 
 
+def test_searches_without_a_query_or_user(spark):
+    # Made-up searches: next to one without a query, only the start of a session is kept.
+    records = [
+        ("1", "a", "2026-03-01 10:59:00"),
+        ("1", None, "2026-03-01 11:01:00"),
+        ("1", "b", "2026-03-01 11:02:00"),
+        ("1", None, "2026-03-01 12:00:00"),
+        (None, "a", "2026-03-01 12:00:00"),
+    ]
+    steps = paths.session_steps(spark.createDataFrame(records, RECORDS)).orderBy("place").collect()
+    assert [(r.user_id, str(r.session), r.query) for r in steps] == [
+        ("1", "2026-03-01 10:59:00", "a"),
+        ("1", "2026-03-01 12:00:00", None),
+    ]
+
+
+def test_searches_are_shuffled_and_joined_once(spark):
+    steps = paths.session_steps(spark.createDataFrame([("1", "a", "2026-03-01 10:59:00")], RECORDS))
+    steps.collect()
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Join") == 1 and plan.count("FileScan") == 1
+
+
 def test_a_sequence_moves_on_to_the_next_step_alone(spark):
     # One endless made-up session: "a" at every even place, "b" at every odd one.
     steps = spark.range(4000).selectExpr("'1' AS user_id", "0 AS session", "true AS crowded", "id AS place", "if(id % 2 = 0, 'a', 'b') AS query")
