frequent_query_sequences: find the frequent queries once

Symptom: the users of each query were counted twice, and every search was looked up among the frequent queries twice.
Evidence: over 2.8 million log lines the plans of the session sizes and of the kept searches both held that count and that join, each reading all searches two times.
Fix: the searches for frequent queries are stored once, and both steps start from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1766 -> 1521 s, shuffle 8.29 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.10 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 8852 -> 6994 s, shuffle 57.84 -> 40.39 GB, spill 0.59 -> 0.26 GB, read 23.38 -> 20.40 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 2114 -> 973 MB; with hot keys, at 1 GB of input CPU 1795 -> 1406 s, shuffle 8.29 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.10 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -110,7 +110,8 @@ def frequent_sequences(steps: DataFrame, min_users: int = 10) -> DataFrame:
         raise ValueError("min_users must be at least 1")
     steps = stored(steps, "session-steps")
     users = steps.groupBy("query").agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= min_users)
-    steps = steps.join(users.select("query"), "query", "left_semi")
+    # Stored, the frequent queries are found once for both the sizes and the steps below.
+    steps = stored(steps.join(users.select("query"), "query", "left_semi"), "steps-of-frequent-queries")
     sizes = stored(steps.groupBy("user_id", "session").agg(F.count(F.lit(1)).alias("steps")).where("steps > 1"), "session-sizes")
     crowded = (F.col("steps") > _crowded_from(sizes, min_users)).alias("crowded")
     steps = stored(steps.join(sizes.select("user_id", "session", crowded), ["user_id", "session"]), "frequent-steps")

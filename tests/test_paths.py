@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, groupby
 
@@ -77,6 +78,19 @@ def test_searches_are_shuffled_and_joined_once(spark):
     assert plan.count("Join") == 1 and plan.count("FileScan") == 1
 
 
+def test_frequent_queries_are_found_once(spark, monkeypatch):
+    plans, stored = [], paths.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(paths, "stored", noted)
+    steps = spark.createDataFrame([("1", 0, 1, "a"), ("1", 0, 2, "b")], "user_id STRING, session INT, place BIGINT, query STRING")
+    assert [r.sequence for r in paths.frequent_sequences(steps, 1).collect()] == [["a", "b"]]
+    assert len(re.findall(r"Join \[query#\d+\], \[query#\d+\], LeftSemi", "".join(plans))) == 1
+
+
 def test_a_sequence_moves_on_to_the_next_step_alone(spark):
     # One endless made-up session: "a" at every even place, "b" at every odd one.
     steps = spark.range(4000).selectExpr("'1' AS user_id", "0 AS session", "true AS crowded", "id AS place", "if(id % 2 = 0, 'a', 'b') AS query")
