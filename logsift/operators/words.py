document_keywords: count words per document in place and look up common ones without a shuffle

Symptom: finding the keywords shuffled 537 MB for 0.04 GB of documents.
Evidence: the text was cut into words three times, the counts of each document were shuffled twice before the join, and all of them again for it.
Fix: the text is shuffled by document once and the counts are stored; words that at least one document in a hundred holds, a list that does not grow with the number of documents, are broadcast, and only rarer words are joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 842 s, shuffle 6.25 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.36 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 738 -> 512 MB; at 6 GB of input CPU 7100 -> 3878 s, shuffle 39.68 -> 15.04 GB, spill 13.28 -> 4.13 GB, read 6.52 -> 7.83 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 1338 -> 1009 s, shuffle 6.25 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.36 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 738 -> 512 MB.

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from logsift.functions import text as T
 from logsift.operators.joins import salted_join
+from logsift.session import stored
+
+# A word is common if one document in so many holds it.  There are at most so
+# many times as many common words as a document has different words on average.
+COMMON_IN = 100
 
 
 def words(lines: DataFrame, line_col: str = "line", word_col: str = "word") -> DataFrame:
@@ -89,14 +94,19 @@ def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    tokens = lines.select("doc_id", F.explode(T.tokens(F.col("line"))).alias("word"))
-    counts = count_by(tokens, "doc_id", "word")
-    held = lines.where(F.size(T.tokens(F.col("line"))) > 0)
-    documents = held.agg(F.count_distinct("doc_id")).scalar()
+    # A document's text takes far less room in a shuffle than a row for each of its words.  A task then
+    # holds its words in two tables of counts, partial and final ones, so it gets half as many documents.
+    parts = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = lines.select("doc_id", "line").repartition(parts, "doc_id")
+    tokens = together.select("doc_id", F.explode(T.tokens(F.col("line"))).alias("word"))
+    counts = stored(count_by(tokens, "doc_id", "word"), "document-words")
+    documents = counts.agg(F.count_distinct("doc_id")).scalar()
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = salted_join(counts, spread, "word", ["doc_id"]).withColumn(
-        "score", F.round(F.col("n") * F.ln(documents / F.col("df")), 6)
-    )
+    # Common words make up much of every text, but there are few of them however many documents there are.
+    common = F.broadcast(spread.where(F.col("df") * COMMON_IN >= documents))
+    rare = counts.join(common, "word", "left_anti")
+    found = counts.join(common, "word").unionByName(salted_join(rare, spread, "word", ["doc_id"]))
+    scored = found.withColumn("score", F.round(F.col("n") * F.ln(documents / F.col("df")), 6))
     best = Window.partitionBy("doc_id").orderBy(F.col("score").desc(), "word")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("doc_id", "rank", "word", "n", "df", "score")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -95,6 +97,30 @@ def test_keywords_are_frequent_here_and_rare_elsewhere(spark):
     ]
 
 
+def test_keywords_of_common_and_rare_words(spark):
+    # Made-up documents: "the" is in all of them, "odd" in every second one, most others in one or two.
+    rows = [(i, f"the w{i} w{i // 2} {'odd odd' if i % 2 else ''}") for i in range(300)]
+    rows += [(7, "the w7 again"), (8, None), (9, ""), (None, "the lost text"), (400, None)]
+    texts = defaultdict(Counter)
+    for doc, line in rows:
+        texts[doc].update((line or "").split())
+    df = Counter(word for found in texts.values() for word in found)
+    n_docs = sum(1 for doc, found in texts.items() if found and doc is not None)
+    wanted = []
+    for doc, found in texts.items():
+        scores = sorted((-round(n * math.log(n_docs / df[word]), 6), word, n) for word, n in found.items())
+        wanted += [(doc, rank, word, n, df[word], -score) for rank, (score, word, n) in enumerate(scores[:3], 1)]
+    got = words.document_keywords(spark.createDataFrame(rows, "doc_id BIGINT, line STRING"), 3).collect()
+    assert {tuple(r)[:5]: pytest.approx(r.score, abs=2e-6) for r in got} == {r[:5]: r[5] for r in wanted}
+    assert len(got) == len(wanted)
+
+
+def test_keywords_cut_each_text_into_words_once(spark):
+    lines = spark.createDataFrame([(1, "a a b"), (2, "a c")], "doc_id BIGINT, line STRING")
+    plan = words.document_keywords(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract_all" not in plan
+
+
 def test_each_request_has_its_own_output(spark, scratch):
     rows = [(1, "Guest", "a\t\tb"), (1, "Guest", "a\t\tb"), (2, "", ""), (3, "7", "x y")]
     answers = spark.createDataFrame(rows, "request_id BIGINT, user_id STRING, record STRING")
